@@ -27,7 +27,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A repeated key keeps its last value, also inside actor, repo and org.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = lines.select("file_name", "line", "date", "hour", E.parse_record(F.col("line")).alias("_rec"))
+    # The parse sits in a generator so that filters on its fields are not
+    # pushed below it: a pushed filter would inline from_json once per
+    # reference and parse each line many times over.
+    parsed = lines.select(
+        "file_name",
+        "line",
+        "date",
+        "hour",
+        F.inline_outer(F.array(F.struct(E.parse_record(F.col("line")).alias("_rec")))),
+    )
     f = E.classify_record(F.col("_rec"))
     reason = (
         F.when(E.is_blank(F.col("line")), F.lit(BLANK))

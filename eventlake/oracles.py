@@ -4,7 +4,7 @@ Each statement runs on DuckDB over the input tables registered as views under
 their own names, and states what the Spark job of that name returns.
 """
 
-from eventlake.operators import bronze, gold, reports, silver
+from eventlake.operators import activity, bronze, delivery, gold, operations, reports, silver
 
 ORACLE_SQL = {
     "bronze_events": bronze.BRONZE_EVENTS_SQL,
@@ -24,4 +24,26 @@ ORACLE_SQL = {
     "top_contributors_page": reports.TOP_CONTRIBUTORS_PAGE_SQL,
     "event_distribution_report": reports.EVENT_DISTRIBUTION_REPORT_SQL,
     "hourly_activity_report": reports.HOURLY_ACTIVITY_REPORT_SQL,
+    "events_per_actor_histogram": activity.EVENTS_PER_ACTOR_HISTOGRAM_SQL,
+    "repo_activity_percentiles": activity.REPO_ACTIVITY_PERCENTILES_SQL,
+    "owner_repo_rollup": activity.OWNER_REPO_ROLLUP_SQL,
+    "category_org_cube": activity.CATEGORY_ORG_CUBE_SQL,
+    "type_by_weekday_pivot": activity.TYPE_BY_WEEKDAY_PIVOT_SQL,
+    "org_activity_share_hourly": activity.ORG_ACTIVITY_SHARE_HOURLY_SQL,
+    "top_orgs": activity.TOP_ORGS_SQL,
+    "weekday_hour_heatmap": activity.WEEKDAY_HOUR_HEATMAP_SQL,
+    "uncategorized_types": activity.UNCATEGORIZED_TYPES_SQL,
+    "repo_name_anomalies": activity.REPO_NAME_ANOMALIES_SQL,
+    "repo_case_variants": activity.REPO_CASE_VARIANTS_SQL,
+    "actor_daily_activity": activity.ACTOR_DAILY_ACTIVITY_SQL,
+    "late_events": activity.LATE_EVENTS_SQL,
+    "hourly_volume_zscores": activity.HOURLY_VOLUME_ZSCORES_SQL,
+    "dedupe_events": delivery.DEDUPE_EVENTS_SQL,
+    "duplicate_event_ids": delivery.DUPLICATE_EVENT_IDS_SQL,
+    "event_time_hourly_counts": delivery.EVENT_TIME_HOURLY_COUNTS_SQL,
+    "task_run_stats": operations.TASK_RUN_STATS_SQL,
+    "resume_hours": operations.RESUME_HOURS_SQL,
+    "pending_hours": operations.PENDING_HOURS_SQL,
+    "hour_coverage": operations.HOUR_COVERAGE_SQL,
+    "archive_quality_report": operations.ARCHIVE_QUALITY_REPORT_SQL,
 }

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import session as S
+from eventlake.operators import activity as AC
 from eventlake.operators import bronze as B
+from eventlake.operators import delivery as DL
+from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
 from eventlake.operators import reports as R
 from eventlake.operators import silver as SV
@@ -173,3 +176,106 @@ DEFAULT_STATEMENT = (
 def sql_query(spark: SparkSession, data_dir: str, statement: str = DEFAULT_STATEMENT, args: dict | None = None) -> DataFrame:
     published(spark, data_dir)
     return J.sql_query(spark, statement, args if args is not None else {"n": 20})
+
+
+# Activity analytics over silver
+
+
+def events_per_actor_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.events_per_actor_histogram(silver(spark, data_dir))
+
+
+def repo_activity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.repo_activity_percentiles(silver(spark, data_dir))
+
+
+def owner_repo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.owner_repo_rollup(silver(spark, data_dir))
+
+
+def category_org_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.category_org_cube(silver(spark, data_dir))
+
+
+def type_by_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.type_by_weekday_pivot(silver(spark, data_dir))
+
+
+def org_activity_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.org_activity_share_hourly(silver(spark, data_dir))
+
+
+def top_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.top_orgs(silver(spark, data_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.weekday_hour_heatmap(silver(spark, data_dir))
+
+
+def uncategorized_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.uncategorized_types(silver(spark, data_dir))
+
+
+def repo_name_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.repo_name_anomalies(silver(spark, data_dir))
+
+
+def repo_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.repo_case_variants(silver(spark, data_dir))
+
+
+def actor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.actor_daily_activity(silver(spark, data_dir))
+
+
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.late_events(silver(spark, data_dir))
+
+
+def hourly_volume_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.hourly_volume_zscores(silver(spark, data_dir))
+
+
+# Re-deliveries
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DL.dedupe_events(silver(spark, data_dir))
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DL.duplicate_event_ids(bronze(spark, data_dir))
+
+
+def event_time_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DL.event_time_hourly_counts(DL.dedupe_events(silver(spark, data_dir)))
+
+
+# Operations
+
+
+def task_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OP.task_run_stats(flow_runs(spark, data_dir))
+
+
+def resume_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OP.resume_hours(spark, flow_runs(spark, data_dir), landed_files(spark, data_dir))
+
+
+def pending_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours the schedule covers (landed files and run-log requests) whose file has not landed."""
+    landed = landed_files(spark, data_dir)
+    bounds = OP.scheduled_bounds(flow_runs(spark, data_dir), landed)
+    if bounds is None:
+        return spark.createDataFrame([], "date string, hour int, file_name string")
+    return A.pending_hours(A.hour_manifest(spark, *bounds), landed)
+
+
+def hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = archive_lines(spark, data_dir)
+    return OP.hour_coverage(spark, landed_files(spark, data_dir), lines, B.classify_archive(lines))
+
+
+def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OP.archive_quality_report(B.classify_archive(archive_lines(spark, data_dir)))
