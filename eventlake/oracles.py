@@ -4,7 +4,7 @@ Each statement runs on DuckDB over the input tables registered as views under
 their own names, and states what the Spark job of that name returns.
 """
 
-from eventlake.operators import activity, bronze, delivery, gold, operations, reports, silver
+from eventlake.operators import activity, bronze, delivery, gold, operations, reports, sequences, silver
 
 ORACLE_SQL = {
     "bronze_events": bronze.BRONZE_EVENTS_SQL,
@@ -46,4 +46,13 @@ ORACLE_SQL = {
     "pending_hours": operations.PENDING_HOURS_SQL,
     "hour_coverage": operations.HOUR_COVERAGE_SQL,
     "archive_quality_report": operations.ARCHIVE_QUALITY_REPORT_SQL,
+    "daily_top_repos": sequences.DAILY_TOP_REPOS_SQL,
+    "top_repos_per_category": sequences.TOP_REPOS_PER_CATEGORY_SQL,
+    "top_repos_per_hour": sequences.TOP_REPOS_PER_HOUR_SQL,
+    "repo_hourly_series": sequences.REPO_HOURLY_SERIES_SQL,
+    "repo_star_growth": sequences.REPO_STAR_GROWTH_SQL,
+    "first_time_contributors": sequences.FIRST_TIME_CONTRIBUTORS_SQL,
+    "actor_active_streaks": sequences.ACTOR_ACTIVE_STREAKS_SQL,
+    "actor_sessions": sequences.ACTOR_SESSIONS_SQL,
+    "type_transitions": sequences.TYPE_TRANSITIONS_SQL,
 }

@@ -18,6 +18,7 @@ from eventlake.operators import delivery as DL
 from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
 from eventlake.operators import reports as R
+from eventlake.operators import sequences as SQ
 from eventlake.operators import silver as SV
 from eventlake.plans import jobs as J
 from eventlake.sources import archive as A
@@ -279,3 +280,42 @@ def hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.archive_quality_report(B.classify_archive(archive_lines(spark, data_dir)))
+
+
+# Rankings and sequences
+
+
+def daily_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.daily_top_repos(silver(spark, data_dir))
+
+
+def top_repos_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.top_repos_per_category(silver(spark, data_dir))
+
+
+def top_repos_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.top_repos_per_hour(silver(spark, data_dir))
+
+
+def repo_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.repo_hourly_series(silver(spark, data_dir))
+
+
+def repo_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.repo_star_growth(DL.dedupe_events(silver(spark, data_dir)))
+
+
+def first_time_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.first_time_contributors(silver(spark, data_dir))
+
+
+def actor_active_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.actor_active_streaks(DL.dedupe_events(silver(spark, data_dir)))
+
+
+def actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.actor_sessions(DL.dedupe_events(silver(spark, data_dir)))
+
+
+def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.type_transitions(DL.dedupe_events(silver(spark, data_dir)))
