@@ -90,6 +90,43 @@ def raw_type_counts(lines: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def classified_from_layers(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The outcome of every line, from stored bronze and quarantine rows.
+
+    A batch hour has exactly one canonical file, so a bronze row's file name
+    follows from its date and hour.
+    """
+    kept = bronze.select(
+        E.file_name_for(F.col("date"), F.col("hour")).alias("file_name"),
+        F.lit(None).cast("string").alias("line"),
+        "date",
+        "hour",
+        F.lit(None).cast("string").alias("reason"),
+        *[c for c in schemas.BRONZE_COLUMNS if c not in ("date", "hour")],
+    )
+    rejected = quarantine.select(
+        "file_name",
+        "line",
+        "date",
+        "hour",
+        "reason",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.BRONZE.fields if f.name not in ("date", "hour")],
+    )
+    return kept.unionByName(rejected)
+
+
+def raw_type_counts_from_layers(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Raw type counts from stored layers: bronze types plus the types of lines
+    set aside only for their timestamp, which are parsed again (they are few)."""
+    late = classify_lines(quarantine.where(F.col("reason") == BAD_TIMESTAMP).select("file_name", "line", "date", "hour"))
+    return (
+        bronze.select("type")
+        .unionByName(late.select("type"))
+        .groupBy("type")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 def bronze_null_profile(bronze: DataFrame) -> DataFrame:
     """Rows and nulls per column for each batch hour of bronze (empty strings are not null)."""
     cols = ["id", "type", "actor_login", "repo_name", "created_at", "public", "org"]

@@ -21,6 +21,7 @@ from eventlake.operators import reports as R
 from eventlake.operators import sequences as SQ
 from eventlake.operators import silver as SV
 from eventlake.plans import jobs as J
+from eventlake.plans import layers as L
 from eventlake.sources import archive as A
 
 
@@ -48,12 +49,56 @@ def actor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ACTOR_LABELS).parquet(_table(data_dir, "actor_labels"))
 
 
+# Stored layers built in this session, by input: (application, folder, size,
+# modification time) -> workspace root.
+_LAYERS: dict[tuple, str] = {}
+_PUBLISHED: dict[str, tuple] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(_table(data_dir, "archive_lines"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    status = fs.getFileStatus(path)
+    return (spark.sparkContext.applicationId, data_dir, summary.getLength(), status.getModificationTime())
+
+
+def stored_layers(spark: SparkSession, data_dir: str) -> str:
+    """Root of the bronze, quarantine and silver layers built from a folder's archive lines.
+
+    The layers are built once per session and input, as partitioned Parquet in
+    the shared checkpoint folder; later jobs read them with partition pruning
+    instead of parsing the raw lines again.
+    """
+    key = _fingerprint(spark, data_dir)
+    root = _LAYERS.get(key)
+    if root is None:
+        root = S.new_workspace(spark, "layers")
+        lines = archive_lines(spark, data_dir)
+        bounds = J.resolve_range(lines)
+        if bounds is not None:
+            J.run_bronze(lines, root, *bounds)
+            J.run_silver(spark, root, *bounds)
+        _LAYERS[key] = root
+    return root
+
+
+def _layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    root = stored_layers(spark, data_dir)
+    if not L.layer_exists(spark, root, layer):
+        return spark.createDataFrame([], L.LAYER_SCHEMAS[layer])
+    return L.read_layer(spark, root, layer)
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.bronze_events(archive_lines(spark, data_dir))
+    """Bronze rows of every canonically named archive file of the folder."""
+    return _layer(spark, data_dir, L.BRONZE)
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SV.silver_events(bronze(spark, data_dir))
+    """Silver rows of every canonically named archive file of the folder."""
+    return _layer(spark, data_dir, L.SILVER)
 
 
 # Layers and ingest checks
@@ -68,11 +113,16 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.quarantined_lines(archive_lines(spark, data_dir))
+    return _layer(spark, data_dir, L.QUARANTINE).select("file_name", "line", "reason")
+
+
+def classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's outcome, rebuilt from the stored bronze and quarantine layers."""
+    return B.classified_from_layers(_layer(spark, data_dir, L.BRONZE), _layer(spark, data_dir, L.QUARANTINE))
 
 
 def raw_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.raw_type_counts(archive_lines(spark, data_dir))
+    return B.raw_type_counts_from_layers(_layer(spark, data_dir, L.BRONZE), _layer(spark, data_dir, L.QUARANTINE))
 
 
 def bronze_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +180,21 @@ def gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Run every hour present through gold and publish the gold tables."""
+    """Run every hour present through gold and publish the gold tables.
+
+    Within a session the catalog tables are reused while they were last
+    published from the same input.
+    """
+    key = _fingerprint(spark, data_dir)
+    last = _PUBLISHED.get("current")
+    if last is not None and last[0] == key:
+        return last[1], last[2]
     root = S.new_workspace(spark, "publish")
     J.run_hours(archive_lines(spark, data_dir), root).collect()
-    return root, J.publish_gold(spark, root)
+    report = J.publish_gold(spark, root)
+    report = spark.createDataFrame(report.collect(), report.schema)
+    _PUBLISHED["current"] = (key, root, report)
+    return root, report
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +336,11 @@ def pending_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = archive_lines(spark, data_dir)
-    return OP.hour_coverage(spark, landed_files(spark, data_dir), lines, B.classify_archive(lines))
+    return OP.hour_coverage(spark, landed_files(spark, data_dir), lines, classified(spark, data_dir))
 
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return OP.archive_quality_report(B.classify_archive(archive_lines(spark, data_dir)))
+    return OP.archive_quality_report(classified(spark, data_dir))
 
 
 # Rankings and sequences
