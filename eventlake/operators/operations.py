@@ -277,3 +277,9 @@ grid AS (
 SELECT date, hour, file_name FROM grid
 WHERE file_name NOT IN (SELECT file_name FROM landed)
 """
+
+HOUR_MANIFEST_SQL = PENDING_HOURS_SQL.replace(
+    """SELECT date, hour, file_name FROM grid
+WHERE file_name NOT IN (SELECT file_name FROM landed)""",
+    "SELECT date, hour, file_name, 'https://data.gharchive.org/' || file_name AS url FROM grid",
+)

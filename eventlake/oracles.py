@@ -4,7 +4,8 @@ Each statement runs on DuckDB over the input tables registered as views under
 their own names, and states what the Spark job of that name returns.
 """
 
-from eventlake.operators import activity, bronze, delivery, gold, operations, reports, sequences, silver
+from eventlake.plans import jobs, upserts
+from eventlake.operators import activity, bots, bronze, delivery, gold, operations, reports, sequences, silver
 
 ORACLE_SQL = {
     "bronze_events": bronze.BRONZE_EVENTS_SQL,
@@ -55,4 +56,10 @@ ORACLE_SQL = {
     "actor_active_streaks": sequences.ACTOR_ACTIVE_STREAKS_SQL,
     "actor_sessions": sequences.ACTOR_SESSIONS_SQL,
     "type_transitions": sequences.TYPE_TRANSITIONS_SQL,
+    "top_contributors_humans": bots.TOP_CONTRIBUTORS_HUMANS_SQL,
+    "bot_activity_share": bots.BOT_ACTIVITY_SHARE_SQL,
+    "silver_upsert_by_id": delivery.SILVER_UPSERT_BY_ID_SQL,
+    "daily_repo_counts_upsert": upserts.DAILY_REPO_COUNTS_UPSERT_SQL,
+    "backfill_range": jobs.BACKFILL_RANGE_SQL,
+    "hour_manifest": operations.HOUR_MANIFEST_SQL,
 }

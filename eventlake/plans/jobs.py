@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlake import schemas
 from eventlake.functions.hours import hours_between
 from eventlake.operators import gold as G
-from eventlake.operators.bronze import bronze_rows, classify_lines, quarantine_rows
+from eventlake.operators.bronze import CLASSIFIED_CTE, bronze_rows, classify_lines, quarantine_rows
 from eventlake.operators.silver import silver_events
 from eventlake.plans import layers as L
 from eventlake.sources.archive import select_hours
@@ -149,3 +149,77 @@ def publish_gold(spark: SparkSession, root: str, database: str | None = None) ->
 def sql_query(spark: SparkSession, statement: str, args: dict | None = None) -> DataFrame:
     """Run a caller's SQL statement over the published tables, with named parameters."""
     return spark.sql(statement, args=args)
+
+
+def backfill_range(
+    lines: DataFrame, flow_runs: DataFrame, landed: DataFrame, root: str, start=None, end=None
+) -> DataFrame:
+    """Backfill [start, end] (default: the hours of the canonically named files present).
+
+    Hours whose three stages are all done in the run log are skipped; the rest
+    go through bronze and silver one batch date at a time, and each finished
+    date is recorded in a progress table under ``root`` so an interrupted
+    backfill resumes after the dates already recorded. Gold is then rebuilt
+    from silver of the whole range. Returns ``date, hour, action``.
+    """
+    from eventlake.operators.operations import STAGES, stage_status
+    from eventlake.sources.archive import hour_manifest
+
+    spark = lines.sparkSession
+    bounds = resolve_range(lines, start, end)
+    if bounds is None:
+        return spark.createDataFrame([], "date string, hour int, action string")
+    start, end = bounds
+    status = stage_status(flow_runs).where(F.col("done"))
+    done_hours = (
+        status.groupBy("date", "hour")
+        .agg(F.count_distinct("task").alias("n"))
+        .where(F.col("n") == len(STAGES))
+        .select("date", "hour")
+    )
+    grid = hour_manifest(spark, start, end).select("date", "hour")
+    skipped = {(r["date"], r["hour"]) for r in grid.join(done_hours, ["date", "hour"], "left_semi").collect()}
+    progress_path = f"{root.rstrip('/')}/_progress/backfill"
+    recorded = set()
+    if L.layer_exists(spark, root, "_progress/backfill"):
+        recorded = {r["date"] for r in spark.read.schema("date string").parquet(progress_path).collect()}
+    todo_by_date: dict[str, list] = {}
+    for h in hours_between(start, end):
+        key = (f"{h:%Y-%m-%d}", h.hour)
+        if key not in skipped:
+            todo_by_date.setdefault(key[0], []).append(h)
+    for date in sorted(todo_by_date):
+        if date in recorded:
+            continue
+        hours = todo_by_date[date]
+        run_bronze(lines, root, start, end, hours=hours)
+        run_silver(spark, root, start, end, hours=hours)
+        spark.createDataFrame([(date,)], "date string").write.mode("append").parquet(progress_path)
+    run_gold(spark, root, start, end)
+    counts = L.read_layer(spark, root, L.BRONZE, start, end).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n"))
+    skipped_df = spark.createDataFrame(sorted(skipped), "date string, hour int").withColumn("skip", F.lit(True))
+    return (
+        grid.join(skipped_df, ["date", "hour"], "left")
+        .join(counts, ["date", "hour"], "left")
+        .select(
+            "date",
+            "hour",
+            F.when(F.col("skip"), "skipped").when(F.col("n") > 0, "ingested").otherwise("empty").alias("action"),
+        )
+    )
+
+
+# Reference SQL (DuckDB) of a fresh backfill over the hours of the canonically named files.
+BACKFILL_RANGE_SQL = CLASSIFIED_CTE + """,
+runs AS (SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour, task, state FROM flow_runs),
+done AS (SELECT date, hour FROM runs WHERE state = 'COMPLETED' GROUP BY date, hour HAVING count(DISTINCT task) = 3),
+bounds AS (SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) AS lo, max(CAST(date AS TIMESTAMP) + to_hours(hour)) AS hi FROM canon),
+grid AS (SELECT strftime(h, '%Y-%m-%d') AS date, CAST(hour(h) AS INTEGER) AS hour
+         FROM bounds, LATERAL unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS g(h)),
+b AS (SELECT date, hour, count(*) AS n FROM bronze GROUP BY date, hour)
+SELECT g.date, g.hour,
+       CASE WHEN d.date IS NOT NULL THEN 'skipped' WHEN coalesce(b.n, 0) > 0 THEN 'ingested' ELSE 'empty' END AS action
+FROM grid g
+LEFT JOIN done d ON d.date = g.date AND d.hour = g.hour
+LEFT JOIN b ON b.date = g.date AND b.hour = g.hour
+"""

@@ -10,9 +10,11 @@ cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake import session as S
 from eventlake.operators import activity as AC
+from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
 from eventlake.operators import delivery as DL
 from eventlake.operators import operations as OP
@@ -22,6 +24,7 @@ from eventlake.operators import sequences as SQ
 from eventlake.operators import silver as SV
 from eventlake.plans import jobs as J
 from eventlake.plans import layers as L
+from eventlake.plans import upserts as U
 from eventlake.sources import archive as A
 
 
@@ -380,3 +383,62 @@ def actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.type_transitions(DL.dedupe_events(silver(spark, data_dir)))
+
+
+# Automation accounts
+
+
+def top_contributors_humans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BT.top_contributors_humans(silver(spark, data_dir), actor_labels(spark, data_dir))
+
+
+def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BT.bot_activity_share(silver(spark, data_dir), actor_labels(spark, data_dir))
+
+
+# Keyed and incremental tables
+
+
+def _batch_dates(df: DataFrame) -> list[str]:
+    """Distinct batch dates of a layer; bounded by the days it covers."""
+    return sorted(r["date"] for r in df.select("date").distinct().collect())
+
+
+def silver_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge silver into a table keyed by id one batch date at a time, ascending,
+    then merge the first date again (which changes nothing), and read the table."""
+    rows = silver(spark, data_dir)
+    path = f"{S.new_workspace(spark, 'keyed')}/silver_by_id"
+    dates = _batch_dates(rows)
+    for d in dates + dates[:1]:
+        U.merge_by_id(spark, path, rows.where(F.col("date") == d))
+    if not dates:
+        return spark.createDataFrame([], rows.schema)
+    return U.read_keyed_table(spark, path)
+
+
+def daily_repo_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every batch date, newest first and the newest once more, into the per-day table."""
+    rows = silver(spark, data_dir)
+    path = f"{S.new_workspace(spark, 'daily')}/daily_repo_counts"
+    dates = sorted(_batch_dates(rows), reverse=True)
+    for d in dates + dates[:1]:
+        U.upsert_daily_repo_counts(spark, path, rows, d)
+    if not dates:
+        return spark.createDataFrame([], U.DAILY_REPO_COUNTS)
+    return U.read_daily_repo_counts(spark, path)
+
+
+def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = S.new_workspace(spark, "backfill")
+    return J.backfill_range(
+        archive_lines(spark, data_dir), flow_runs(spark, data_dir), landed_files(spark, data_dir), root
+    )
+
+
+def hour_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive file names and download urls of every hour the schedule covers."""
+    bounds = OP.scheduled_bounds(flow_runs(spark, data_dir), landed_files(spark, data_dir))
+    if bounds is None:
+        return spark.createDataFrame([], "date string, hour int, file_name string, url string")
+    return A.hour_manifest(spark, *bounds)
