@@ -170,3 +170,8 @@ def is_bot_login(login: Column) -> Column:
 def is_human_contributor(login: Column) -> Column:
     """Non-empty login without the automation suffix."""
     return (login != "") & ~login.endswith(BOT_SUFFIX)
+
+
+def sketch_key(value: Column) -> Column:
+    """A value as a sketch input: sketches skip empty strings, and an empty login is an actor."""
+    return F.concat(F.lit("k:"), value)

@@ -15,11 +15,12 @@ from eventlake.operators.bronze import CLASSIFIED_CTE
 REQUIRED = ["actor_login", "repo_name", "type"]
 
 
-def silver_events(bronze: DataFrame) -> DataFrame:
+def silver_events(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep rows with actor, repo and type, then add the derived columns.
 
     Empty strings, private events, repeated ids and null timestamps stay. Time
     features come from ``created_at`` as written, never shifted by a zone.
+    Columns named in ``keep`` are carried through after the silver columns.
     """
     repo = F.col("repo_name")
     ts = F.col("created_at")
@@ -33,6 +34,7 @@ def silver_events(bronze: DataFrame) -> DataFrame:
             E.day_of_week(ts).alias("day_of_week"),
             E.event_category(F.col("type")).alias("event_category"),
             F.col("org").isNotNull().alias("is_org_event"),
+            *keep,
         )
     )
 
