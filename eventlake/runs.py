@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake import session as S
 from eventlake.operators import activity as AC
+from eventlake.operators import approx as AP
 from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
 from eventlake.operators import delivery as DL
@@ -442,3 +443,26 @@ def hour_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     if bounds is None:
         return spark.createDataFrame([], "date string, hour int, file_name string, url string")
     return A.hour_manifest(spark, *bounds)
+
+
+# Approximate analytics
+
+
+def approx_distinct_actors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_actors_hourly(silver(spark, data_dir))
+
+
+def approx_daily_active_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_daily_active_actors(silver(spark, data_dir))
+
+
+def approx_actor_event_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_actor_event_quantiles(silver(spark, data_dir))
+
+
+def stratified_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.stratified_event_sample(silver(spark, data_dir))
+
+
+def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_top_repos(silver(spark, data_dir))
