@@ -18,6 +18,8 @@ from eventlake.operators import approx as AP
 from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
 from eventlake.operators import delivery as DL
+from eventlake.operators import graph as GR
+from eventlake.operators import learning as ML
 from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
 from eventlake.operators import reports as R
@@ -466,3 +468,38 @@ def stratified_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_top_repos(silver(spark, data_dir))
+
+
+# Graph analytics
+
+
+def repo_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GR.repo_connected_components(silver(spark, data_dir))
+
+
+def repo_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GR.repo_pagerank(silver(spark, data_dir))
+
+
+# Learned views
+
+
+def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot scores of every active actor; the held-out precision and recall are logged."""
+    scores, metrics = ML.bot_classifier(silver(spark, data_dir), actor_labels(spark, data_dir))
+    m = metrics.first()
+    ML.log.info("bot classifier on %s held-out actors: precision %.3f recall %.3f", m["held_out"], m["precision"], m["recall"])
+    return scores
+
+
+def bot_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the bot classifier on the held-out fifth of labelled actors."""
+    return ML.bot_classifier(silver(spark, data_dir), actor_labels(spark, data_dir))[1]
+
+
+def actor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.actor_profile_clusters(silver(spark, data_dir))
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.hourly_volume_forecast(spark, silver(spark, data_dir))
