@@ -6,10 +6,10 @@ exchange, so each task ships only its own top k per group.
 
 Per-actor sequences (sessions, transitions) must not sort all of one actor's
 events in a single task: an automation account can hold a large share of all
-events. Each actor's timeline is cut into clock-hour buckets; events are
+events. Each actor's timeline is cut into ten-minute buckets; events are
 ordered within (actor, bucket), which spreads a hot actor over many tasks,
 and the buckets are stitched together through a per-bucket summary that has
-one row per (actor, hour).
+one row per (actor, bucket).
 """
 
 from __future__ import annotations
@@ -116,15 +116,21 @@ def actor_active_streaks(deduped: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(df: DataFrame, key: str, ts: str) -> DataFrame:
-    return df.withColumn("_bucket", E.hour_start(F.col(ts)))
+# Width of the time buckets an actor's timeline is cut into for ordering.
+BUCKET_MINUTES = 10
+
+
+def _bucketed(df: DataFrame, key: str, ts: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Add ``_bucket``: the number of the ``minutes``-wide slot of the zoneless timestamp."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return df.withColumn("_bucket", F.floor(F.timestamp_diff("MINUTE", epoch, F.col(ts)) / F.lit(minutes)))
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Label each row with the start of its session: a new session begins at a
     key's first row and at every row more than ``gap_seconds`` after the previous.
 
-    Rows are ordered within (key, clock-hour bucket); whether a bucket's first
+    Rows are ordered within (key, time bucket); whether a bucket's first
     row starts a session, and which session it continues otherwise, comes from
     the summary of the key's earlier buckets.
     """
@@ -177,7 +183,7 @@ def type_transitions(deduped: DataFrame) -> DataFrame:
     """Counts of one event type following another in the same actor's activity.
 
     Order: created_at, then id ascending with null last, then type. Pairs inside
-    a clock-hour bucket come from a window over the bucket; the pair across a
+    a time bucket come from a window over the bucket; the pair across a
     bucket boundary joins the previous bucket's last event to this bucket's
     first, both read from the per-bucket summary.
     """
