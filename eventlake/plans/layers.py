@@ -92,10 +92,14 @@ def write_hours(df: DataFrame, root: str, layer: str, requested_hours=None) -> s
     if requested_hours is not None:
         data_schema = T.StructType([f for f in schema.fields if f.name not in schemas.PARTITION_COLUMNS])
         empty = spark.createDataFrame([], data_schema)
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         for h in requested_hours:
             key = (f"{h:%Y-%m-%d}", h.hour)
-            if key not in written:
-                empty.write.mode("overwrite").parquet(f"{path}/date={key[0]}/hour={key[1]}")
+            target = f"{path}/date={key[0]}/hour={key[1]}"
+            # Only an hour stored by an earlier run needs clearing.
+            if key not in written and fs.exists(jvm.org.apache.hadoop.fs.Path(target)):
+                empty.write.mode("overwrite").parquet(target)
     return written
 
 
