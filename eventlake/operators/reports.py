@@ -93,7 +93,7 @@ ORG_EVENT_COUNTS_SQL = SILVER_CTE + """
 SELECT count_if(is_org_event) AS org_events, count(*) AS total_events FROM silver
 """
 
-_GOLD_CTE = SILVER_CTE + """,
+GOLD_CTE = SILVER_CTE + """,
 dist AS (SELECT type, event_category, count(*) AS count FROM silver GROUP BY type, event_category),
 repos AS (
   SELECT repo_name, count(*) AS total_events,
@@ -114,17 +114,17 @@ hours AS (
 )
 """
 
-SUMMARY_STATS_SQL = _GOLD_CTE + """
+SUMMARY_STATS_SQL = GOLD_CTE + """
 SELECT (SELECT coalesce(sum(count), 0) FROM dist) AS total_events,
        (SELECT count(*) FROM repos) AS total_repos_tracked,
        (SELECT count(*) FROM actors) AS total_contributors_tracked,
        (SELECT type FROM dist ORDER BY count DESC, type LIMIT 1) AS most_common_event
 """
 
-TOP_REPOS_PAGE_SQL = _GOLD_CTE + "SELECT * FROM repos ORDER BY total_events DESC, repo_name LIMIT 10"
+TOP_REPOS_PAGE_SQL = GOLD_CTE + "SELECT * FROM repos ORDER BY total_events DESC, repo_name LIMIT 10"
 
-TOP_CONTRIBUTORS_PAGE_SQL = _GOLD_CTE + "SELECT * FROM actors ORDER BY total_events DESC, actor_login LIMIT 10"
+TOP_CONTRIBUTORS_PAGE_SQL = GOLD_CTE + "SELECT * FROM actors ORDER BY total_events DESC, actor_login LIMIT 10"
 
-EVENT_DISTRIBUTION_REPORT_SQL = _GOLD_CTE + "SELECT * FROM dist ORDER BY count DESC, type"
+EVENT_DISTRIBUTION_REPORT_SQL = GOLD_CTE + "SELECT * FROM dist ORDER BY count DESC, type"
 
-HOURLY_ACTIVITY_REPORT_SQL = _GOLD_CTE + "SELECT * FROM hours ORDER BY hour_of_day NULLS LAST"
+HOURLY_ACTIVITY_REPORT_SQL = GOLD_CTE + "SELECT * FROM hours ORDER BY hour_of_day NULLS LAST"

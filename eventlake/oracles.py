@@ -62,4 +62,7 @@ ORACLE_SQL = {
     "daily_repo_counts_upsert": upserts.DAILY_REPO_COUNTS_UPSERT_SQL,
     "backfill_range": jobs.BACKFILL_RANGE_SQL,
     "hour_manifest": operations.HOUR_MANIFEST_SQL,
+    "gold_tables": jobs.GOLD_TABLES_SQL,
+    "publish_gold": jobs.PUBLISH_GOLD_SQL,
+    "run_hours": jobs.RUN_HOURS_SQL,
 }

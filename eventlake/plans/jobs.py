@@ -18,6 +18,7 @@ from eventlake import schemas
 from eventlake.functions.hours import hours_between
 from eventlake.operators import gold as G
 from eventlake.operators.bronze import CLASSIFIED_CTE, bronze_rows, classify_lines, quarantine_rows
+from eventlake.operators.reports import GOLD_CTE
 from eventlake.operators.silver import silver_events
 from eventlake.plans import layers as L
 from eventlake.sources.archive import select_hours
@@ -223,3 +224,24 @@ FROM grid g
 LEFT JOIN done d ON d.date = g.date AND d.hour = g.hour
 LEFT JOIN b ON b.date = g.date AND b.hour = g.hour
 """
+
+
+# Reference SQL (DuckDB) of the row counts the pipeline reports for every hour present.
+_GOLD_COUNTS = """
+SELECT 'top_repos' AS table_name, count(*) AS row_count FROM repos
+UNION ALL SELECT 'event_distribution', count(*) FROM dist
+UNION ALL SELECT 'hourly_activity', count(*) FROM hours
+UNION ALL SELECT 'top_contributors', count(*) FROM actors
+UNION ALL SELECT 'org_summary', count(*) FROM (SELECT DISTINCT is_org_event FROM silver)
+"""
+
+GOLD_TABLES_SQL = GOLD_CTE + _GOLD_COUNTS
+
+PUBLISH_GOLD_SQL = GOLD_TABLES_SQL
+
+RUN_HOURS_SQL = GOLD_CTE + """,
+gold_counts AS (""" + _GOLD_COUNTS + """)
+SELECT 'bronze' AS layer, 'events' AS table_name, (SELECT count(*) FROM bronze) AS row_count
+UNION ALL SELECT 'silver', 'events', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold', table_name, row_count FROM gold_counts
+"""
