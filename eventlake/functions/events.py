@@ -175,3 +175,22 @@ def is_human_contributor(login: Column) -> Column:
 def sketch_key(value: Column) -> Column:
     """A value as a sketch input: sketches skip empty strings, and an empty login is an actor."""
     return F.concat(F.lit("k:"), value)
+
+
+def epoch_micros(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, read as UTC wall time.
+
+    Built from the timestamp's fields with an explicit UTC zone, because
+    ``timestamp_diff`` on zoneless values goes through the session time zone
+    and shifts times that fall in a daylight-saving gap.
+    """
+    instant = F.make_timestamp(
+        F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+        F.date_part(F.lit("SECOND"), ntz), F.lit("UTC"),
+    )
+    return F.unix_micros(instant)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one zoneless timestamp to another, independent of the session zone."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("bigint")

@@ -181,7 +181,7 @@ def late_events(silver: DataFrame) -> DataFrame:
     """Events delivered in a batch hour other than the clock hour they happened in."""
     batch = E.batch_hour(F.col("date"), F.col("hour"))
     event_hour = E.hour_start(F.col("created_at"))
-    gap = F.abs(F.timestamp_diff("SECOND", batch, F.col("created_at")))
+    gap = F.abs(E.seconds_between(batch, F.col("created_at")))
     return (
         silver.where(F.col("created_at").isNotNull())
         .select(batch.alias("batch_hour"), event_hour.alias("event_hour"), gap.alias("gap"))

@@ -101,8 +101,7 @@ def actor_active_streaks(deduped: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     w = Window.partitionBy("actor_login").orderBy("event_hour")
-    # Zone-free hour number of the zoneless timestamp.
-    epoch_hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_hour"))
+    epoch_hour = F.floor(E.epoch_micros(F.col("event_hour")) / F.lit(3_600_000_000))
     island = epoch_hour - F.row_number().over(w)
     return (
         hours.withColumn("island", island)
@@ -122,8 +121,7 @@ BUCKET_MINUTES = 10
 
 def _bucketed(df: DataFrame, key: str, ts: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Add ``_bucket``: the number of the ``minutes``-wide slot of the zoneless timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return df.withColumn("_bucket", F.floor(F.timestamp_diff("MINUTE", epoch, F.col(ts)) / F.lit(minutes)))
+    return df.withColumn("_bucket", F.floor(E.epoch_micros(F.col(ts)) / F.lit(60_000_000 * minutes)))
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
@@ -134,21 +132,24 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFram
     row starts a session, and which session it continues otherwise, comes from
     the summary of the key's earlier buckets.
     """
-    b = _bucketed(df, key, ts)
+    b = _bucketed(df, key, ts).withColumn("_us", E.epoch_micros(F.col(ts)))
     w_in = Window.partitionBy(key, "_bucket").orderBy(ts)
-    prev = F.lag(ts).over(w_in)
-    gap_after_prev = F.timestamp_diff("SECOND", prev, F.col(ts)) > gap_seconds
+    prev = F.lag("_us").over(w_in)
+    gap_after_prev = (F.col("_us") - prev) > F.lit(gap_seconds * 1_000_000)
     b = b.withColumn("_inner_start", F.when(prev.isNotNull() & gap_after_prev, F.col(ts)))
     b = b.withColumn(
         "_running_start",
         F.max("_inner_start").over(w_in.rowsBetween(Window.unboundedPreceding, 0)),
     )
     summary = b.groupBy(key, "_bucket").agg(
-        F.min(ts).alias("_min"), F.max(ts).alias("_max"), F.max("_inner_start").alias("_last_inner")
+        F.min(ts).alias("_min"),
+        F.min("_us").alias("_min_us"),
+        F.max("_us").alias("_max_us"),
+        F.max("_inner_start").alias("_last_inner"),
     )
     w_b = Window.partitionBy(key).orderBy("_bucket")
-    prev_max = F.lag("_max").over(w_b)
-    first_is_start = prev_max.isNull() | (F.timestamp_diff("SECOND", prev_max, F.col("_min")) > gap_seconds)
+    prev_max = F.lag("_max_us").over(w_b)
+    first_is_start = prev_max.isNull() | ((F.col("_min_us") - prev_max) > F.lit(gap_seconds * 1_000_000))
     summary = summary.withColumn("_first_is_start", first_is_start)
     summary = summary.withColumn(
         "_end_state", F.coalesce(F.col("_last_inner"), F.when(F.col("_first_is_start"), F.col("_min")))
@@ -160,7 +161,7 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFram
     return (
         b.join(summary, [key, "_bucket"])
         .withColumn("session_start", F.coalesce(F.col("_running_start"), F.col("_carry_in")))
-        .drop("_bucket", "_inner_start", "_running_start", "_carry_in")
+        .drop("_bucket", "_us", "_inner_start", "_running_start", "_carry_in")
     )
 
 
@@ -175,7 +176,7 @@ def actor_sessions(deduped: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("repo_name").alias("repos"),
         )
-        .withColumn("duration_seconds", F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")))
+        .withColumn("duration_seconds", E.seconds_between(F.col("session_start"), F.col("session_end")))
     )
 
 

@@ -34,7 +34,7 @@ def _epoch() -> Column:
 
 def as_instant(ntz: Column) -> Column:
     """A zoneless timestamp as the instant with the same UTC wall time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+    return F.timestamp_micros(E.epoch_micros(ntz))
 
 
 def as_zoneless(instant: Column) -> Column:

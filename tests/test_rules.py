@@ -204,3 +204,43 @@ def test_plans_parse_once_in_the_jvm_and_prune(spark, workdir):
     J.run_hours(lines, workdir)
     pruned = L.read_layer(spark, workdir, L.SILVER, "2024-01-01 01", "2024-01-01 01")
     assert "PartitionFilters: [" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_event_time_reports_ignore_session_zone(spark):
+    from eventlake.operators import activity, sequences
+
+    # Made-up events around the New York clock change, one delivered late.
+    lines = [
+        ("2024-03-10-3.json.gz", EVENT % ("1", 1)),
+        ("2024-03-10-3.json.gz", '{"id":"2","type":"PushEvent","actor":{"login":"a"},"repo":{"name":"o/r"},"created_at":"2024-03-10T02:40:00Z"}'),
+        ("2024-03-10-3.json.gz", '{"id":"3","type":"PushEvent","actor":{"login":"a"},"repo":{"name":"o/r"},"created_at":"2024-03-10T03:05:00Z"}'),
+    ]
+    df = spark.createDataFrame(lines, schemas.ARCHIVE_LINES)
+
+    def results():
+        silver = silver_events(B.bronze_events(df))
+        return (
+            sorted(map(tuple, activity.late_events(silver).collect())),
+            sorted(map(tuple, sequences.actor_sessions(silver).collect())),
+            sorted(map(tuple, sequences.actor_active_streaks(silver).collect())),
+        )
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = results()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert results() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    late = {(r[0].hour, r[1].hour): (r[2], r[3]) for r in utc[0]}
+    assert late[(3, 2)] == (1, 1200)
+
+
+def test_actor_sequences_order_within_actor_and_bucket(spark):
+    from eventlake.operators import sequences
+
+    lines = spark.createDataFrame([("2024-01-01-1.json.gz", EVENT % ("1", 1))], schemas.ARCHIVE_LINES)
+    silver = silver_events(B.bronze_events(lines))
+    plan = sequences.actor_sessions(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(actor_login#" in plan and "_bucket#" in plan
