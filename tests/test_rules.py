@@ -244,3 +244,17 @@ def test_actor_sequences_order_within_actor_and_bucket(spark):
     silver = silver_events(B.bronze_events(lines))
     plan = sequences.actor_sessions(silver)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(actor_login#" in plan and "_bucket#" in plan
+
+
+def test_range_file_names_reach_the_scan(spark, workdir):
+    import os
+
+    path = os.path.join(workdir, "lines")
+    files = {f"2024-01-01-{h}.json.gz": [EVENT % (str(h), h)] for h in (1, 2, 3)}
+    _lines(spark, files).write.parquet(path)
+    lines = A.read_archive_lines(spark, path)
+    df = B.bronze_events(lines, "2024-01-01 01", "2024-01-01 02")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(file_name, [2024-01-01-1.json.gz,2024-01-01-2.json.gz])]" in plan
+    assert "ReadSchema: struct<file_name:string,line:string>" in plan
+    assert df.count() == 2
