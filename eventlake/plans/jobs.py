@@ -57,7 +57,7 @@ def run_bronze(lines: DataFrame, root: str, start, end, hours=None) -> int:
     hours = hours if hours is not None else hours_between(start, end)
     selected = select_hours(lines, start, end)
     if len(hours) != len(hours_between(start, end)):
-        selected = selected.where(L._hour_filter(hours))
+        selected = selected.where(L.hour_filter(hours))
     classified = classify_lines(selected).withColumn(
         "line", F.when(F.col("reason").isNotNull(), F.col("line"))
     )
@@ -73,7 +73,7 @@ def run_bronze(lines: DataFrame, root: str, start, end, hours=None) -> int:
 def run_silver(spark: SparkSession, root: str, start, end, hours=None) -> int:
     """Clean bronze of [start, end] into silver, replacing those hours."""
     hours = hours if hours is not None else hours_between(start, end)
-    bronze = L.read_layer(spark, root, L.BRONZE).where(L._hour_filter(hours))
+    bronze = L.read_layer(spark, root, L.BRONZE).where(L.hour_filter(hours))
     L.write_hours(silver_events(bronze), root, L.SILVER, hours)
     return _stored_rows(spark, root, L.SILVER, hours)
 
@@ -100,7 +100,7 @@ def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, root: str, layer: str, hours) -> int:
-    return L.read_layer(spark, root, layer).where(L._hour_filter(hours)).count()
+    return L.read_layer(spark, root, layer).where(L.hour_filter(hours)).count()
 
 
 def run_hours(lines: DataFrame, root: str, start=None, end=None) -> DataFrame:

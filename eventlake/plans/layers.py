@@ -43,11 +43,11 @@ def read_layer(spark: SparkSession, root: str, layer: str, start=None, end=None)
     df = spark.read.schema(schema).parquet(layer_path(root, layer))
     if start is not None or end is not None:
         hours = hours_between(start, end)
-        df = df.where(_hour_filter(hours))
+        df = df.where(hour_filter(hours))
     return df.select(*[f.name for f in schema.fields])
 
 
-def _hour_filter(hours):
+def hour_filter(hours):
     """A partition filter for a set of batch hours, grouped by date."""
     by_date: dict[str, list[int]] = {}
     for h in hours:

@@ -24,7 +24,6 @@ from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
 from eventlake.operators import reports as R
 from eventlake.operators import sequences as SQ
-from eventlake.operators import silver as SV
 from eventlake.plans import jobs as J
 from eventlake.plans import layers as L
 from eventlake.plans import upserts as U
