@@ -94,7 +94,7 @@ def _object_or_null(v: Column, struct_type: str) -> tuple[Column, Column]:
     return s, ok
 
 
-def classify_record(parsed: Column) -> dict[str, Column]:
+def classify_record(parsed: Column, line: Column) -> dict[str, Column]:
     """Typed bronze fields of a parsed line and whether the line is a valid event.
 
     Returns expressions for ``id, type, actor_login, repo_name, created_at_text,
@@ -103,13 +103,19 @@ def classify_record(parsed: Column) -> dict[str, Column]:
     set but whose ``created_at`` is null has a timestamp of another shape.
     """
     rec = F.get(parsed, 0)
-    is_object = F.coalesce(parsed.isNotNull() & (F.size(parsed) == 1) & rec.isNotNull(), F.lit(False))
+    # The wrapped parse stops at the array's closing bracket, so a valid line
+    # must also end with the object's closing brace.
+    is_object = F.coalesce(
+        parsed.isNotNull() & (F.size(parsed) == 1) & rec.isNotNull() & line.rlike(r"\}\s*$"), F.lit(False)
+    )
 
     id_type = F.schema_of_variant(rec["id"])
+    # A whole decimal type holds both integers beyond 64 bits and literals such
+    # as 1.0; only for those rare ids is the literal's text looked at.
     id_ok = (
         rec["id"].isNull()
         | id_type.isin("VOID", "STRING", *_INTEGER_VARIANT_TYPES)
-        | id_type.rlike(r"^DECIMAL\(\d+,0\)$")
+        | (id_type.rlike(r"^DECIMAL\(\d+,0\)$") & ~F.get_json_object(line, "$.id").contains("."))
     )
     actor, actor_ok = _object_or_null(rec["actor"], "struct<login string>")
     repo, repo_ok = _object_or_null(rec["repo"], "struct<name string>")

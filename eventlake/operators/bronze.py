@@ -37,7 +37,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "hour",
         F.inline_outer(F.array(F.struct(E.parse_record(F.col("line")).alias("_rec")))),
     )
-    f = E.classify_record(F.col("_rec"))
+    f = E.classify_record(F.col("_rec"), F.col("line"))
     reason = (
         F.when(E.is_blank(F.col("line")), F.lit(BLANK))
         .when(~f["valid"], F.lit(MALFORMED))
