@@ -78,8 +78,8 @@ def bot_classifier(silver: DataFrame, labels: DataFrame, threshold: float = 0.5)
 
     Labels join on exact login. A fifth of the labelled actors with events,
     chosen by actor_id, is held out before training; a logistic regression on
-    standardised features is fitted on the rest. Metrics are precision and recall of ``is_bot`` on the
-    held-out actors.
+    standardised features is fitted on the rest. Metrics are precision and
+    recall of ``is_bot`` on the held-out actors.
     """
     feats = actor_features(silver)
     lab = labels.groupBy("login").agg(F.max("is_bot").alias("is_bot"), F.min("actor_id").alias("actor_id"))
