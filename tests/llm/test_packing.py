@@ -55,4 +55,4 @@ def test_patterns_cover_each_length_exactly():
         histogram = {r.randrange(1, capacity + 1): r.randrange(1, 2000) for _ in range(r.randrange(1, 12))}
         used = packing.patterns(histogram, capacity)
         assert all(sum(n * c for n, c in p) <= capacity for p in used)
-        assert {n: sum(t * dict(p).get(n, 0) for p, t in used.items()) for n in histogram} == histogram
+        assert {n: sum(t * c for p, t in used.items() for k, c in p if k == n) for n in histogram} == histogram
