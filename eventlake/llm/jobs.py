@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import contamination, language, packing, simhash
+from eventlake.llm import contamination, embedding_groups, language, licenses, packing, simhash, token_counts
 from eventlake.llm.tables import table
 
 
@@ -48,3 +48,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it has more than 512 tokens."""
+    found = token_counts.count_tokens(table(spark, folder, "documents"), packing.default_tokenizer("byte_bpe_50k.json"), keep=["doc_id"])
+    return found.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices."""
+    return licenses.scan_licenses(table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near-duplicates (cosine 0.9 or more) and its group."""
+    found = embedding_groups.link_embeddings(table(spark, folder, "embeddings"), min_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
