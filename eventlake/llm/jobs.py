@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import contamination, embedding_groups, language, licenses, packing, simhash, token_counts
+from eventlake.llm import contamination, embedding_groups, language, licenses, packing, repeated_windows, simhash, token_counts
 from eventlake.llm.tables import table
 
 
@@ -65,3 +65,9 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near-duplicates (cosine 0.9 or more) and its group."""
     found = embedding_groups.link_embeddings(table(spark, folder, "embeddings"), min_cosine=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words that occur earlier."""
+    found = repeated_windows.drop_repeated_passages(table(spark, folder, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -25,6 +25,19 @@ def utf8(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     return docs.select(*keep, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of ``batch`` with at most ``GROUP_BYTES`` in ``column``, or a single row."""
+    sizes = pa.compute.binary_length(batch.column(column)).to_pylist()
+    at = 0
+    while at < len(sizes):
+        end, room = at, GROUP_BYTES
+        while end < len(sizes) and (end == at or room >= sizes[end]):
+            room -= sizes[end]
+            end += 1
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def annotate(
     docs: DataFrame,
     added: str,
@@ -48,18 +61,10 @@ def annotate(
         types = [to_arrow_type(f.dataType) for f in new.fields]
         compute = start()
         for batch in batches:
-            sizes = pa.compute.binary_length(batch.column("_data")).to_pylist()
-            at = 0
-            while at < len(sizes):
-                end, room = at, GROUP_BYTES
-                while end < len(sizes) and (end == at or room >= sizes[end]):
-                    room -= sizes[end]
-                    end += 1
-                part = batch.slice(at, end - at)
+            for part in slices(batch, "_data"):
                 found = compute(part.column("_data").to_pylist(), *[part.column(f"_also{i}").to_pylist() for i in range(len(also))])
                 columns = [part.column(c) for c in kept] + [pa.array(found[f.name], t) for f, t in zip(new.fields, types)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new.names])
-                at = end
 
     others = [F.col(c).alias(f"_also{i}") for i, c in enumerate(also)]
     source = docs.select(*[F.col(f"`{c}`") for c in kept], *others, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_data"))
