@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import contamination, language, packing, simhash
+from eventlake.llm import contamination, language, packing, repeated_strings, simhash
 from eventlake.llm.tables import table
 from eventlake.session import stored
 
@@ -26,6 +26,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
+def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts every string of 200 bytes that occurs more than once out of the texts."""
+    return repeated_strings.cut_repeated_strings(docs, length=200)
+
+
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages shared with benchmark items out of the texts."""
     found = contamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), window=10, clean=True)
@@ -41,6 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("language identification", keep_identified),
     ("near-duplicate removal", keep_one_of_near_copies),
+    ("repeated text removal", cut_repeated_text),
     ("benchmark decontamination", cut_benchmark_passages),
     ("sequence packing", pack_sequences),
 ]

@@ -86,3 +86,33 @@ class FMIndex:
             rows[far] = self.first[s] + self.ranks.rank(s, rows[far])
             steps[far] += 1
         return self.positions[rows] + steps
+
+
+def long_prefixes(transform: np.ndarray, least: int) -> np.ndarray:
+    """Whether each row's suffix shares ``least`` or more symbols with that of the row before it.
+
+    Derives the lengths of common prefixes by increasing value, breadth first,
+    from the transform alone. Rows that part at length n split the intervals
+    of suffixes with n equal symbols; extending every interval backward by each
+    symbol before it shows which rows part at n + 1. It stops at ``least``:
+    rows that nothing has parted by then share at least as much. Suffixes that
+    start with a 0 share nothing.
+    """
+    n = len(transform)
+    # Row r of the sorted transform is the suffix that extends row source[r] by one symbol in front.
+    source = np.argsort(transform, kind="stable").astype(np.int32)
+    front = transform[source]
+    parted = np.ones(n, bool)
+    parted[1:] = (front[1:] != front[:-1]) | (front[1:] == 0)
+    new, still = np.flatnonzero(parted), np.flatnonzero(~parted)
+    for _ in range(1, least):
+        if not len(new) or not len(still):
+            break
+        before = np.zeros(n + 1, np.int32)
+        before[new + 1] = 1
+        np.cumsum(before, out=before)
+        parts = before[source[still] + 1] > before[source[still - 1] + 1]
+        new, still = still[parts], still[~parts]
+    out = np.zeros(n, bool)
+    out[still] = True
+    return out

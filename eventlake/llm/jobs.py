@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import contamination, embedding_groups, language, licenses, packing, repeated_windows, simhash, token_counts
+from eventlake.llm import contamination, embedding_groups, language, licenses, ngram_scores, packing, repeated_strings, repeated_windows, simhash, token_counts
 from eventlake.llm.tables import table
 
 
@@ -71,3 +71,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 words that occur earlier."""
     found = repeated_windows.drop_repeated_passages(table(spark, folder, "documents"), window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once."""
+    found = repeated_strings.drop_repeated_strings(table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a model of four fifths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = language.fold("doc_id", 5) == 1
+    found = ngram_scores.score_texts(docs.withColumn("learned", ~held_out), "learned")
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return found.select("doc_id", held_out.alias("held_out"), *columns)

@@ -21,26 +21,30 @@ from pyspark.sql import functions as F
 from eventlake.llm.tables import slices
 from eventlake.session import stored
 
-GROUPS = "group long, ids array<long>, sizes binary, texts binary"
+GROUPS = "group long, ids array<long>, flags binary, sizes binary, texts binary"
 NO_ID = np.iinfo(np.int64).max
 
 
-def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` as stored rows of ``GROUPS``; documents of a group are in the order of their ids, null last."""
+def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", flag: str | None = None) -> DataFrame:
+    """``docs`` as stored rows of ``GROUPS``; documents of a group are in the order of their ids, null last.
+
+    The boolean column ``flag`` goes along, null as false.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for part in slices(batch, "data"):
-                rows = sorted(zip(part.column("id").to_pylist(), part.column("data").to_pylist()), key=lambda r: (r[0] is None, r[0]))
-                ids, texts = zip(*rows)
+                rows = sorted(zip(*[part.column(c).to_pylist() for c in ("id", "data", "flag")]), key=lambda r: (r[0] is None, r[0]))
+                ids, texts, flags = zip(*rows)
                 sizes = np.fromiter(map(len, texts), np.int64, len(texts)).tobytes()
-                columns = [pa.array([group]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes]), pa.array([pack(b"".join(texts))])]
-                yield pa.RecordBatch.from_arrays(columns, names=["group", "ids", "sizes", "texts"])
+                columns = [pa.array([group]), pa.array([ids], pa.list_(pa.int64())), pa.array([bytes(flags)]), pa.array([sizes]), pa.array([pack(b"".join(texts))])]
+                yield pa.RecordBatch.from_arrays(columns, names=["group", "ids", "flags", "sizes", "texts"])
                 group += 1
 
-    source = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
+    flagged = F.coalesce(F.col(flag), F.lit(False)) if flag else F.lit(False)
+    source = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"), flagged.alias("flag"))
     return stored(source.mapInArrow(run, GROUPS), "packed-documents")
 
 
@@ -50,6 +54,7 @@ class Group:
     def __init__(self, row):
         self.number = row.group
         self.ids = [None if x is None or x != x else int(x) for x in row.ids]
+        self.flags = np.frombuffer(row.flags, bool)
         self.data = zstandard.ZstdDecompressor().decompress(row.texts)
         self.bounds = np.concatenate(([0], np.cumsum(np.frombuffer(row.sizes, np.int64))))
         marks = getattr(row, "marks", None)
