@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, joined, pack_documents
+from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, exchange, joined, own_bucket, pack_documents
 from eventlake.session import stored
 
 MOST_GRAMS = 2_000_000
@@ -74,18 +74,17 @@ def log_filter(keys: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray
 class Model:
     """The filters of all buckets, and exact counts of frequent words."""
 
-    def __init__(self, rows: list, buckets: int, tokens: int, words: int, least: float):
+    def __init__(self, alone: list, pairs: list, buckets: int, tokens: int, words: int, least: float):
         self.buckets, self.tokens, self.words, self.least = buckets, tokens, words, least
         self.sizes, self.starts = np.full((2, buckets), 8, np.uint64), np.zeros((2, buckets), np.int64)
         parts, at = [np.zeros(1, np.uint8)], 1
-        for r in rows:
-            self.sizes[r.pairs, r.bucket], self.starts[r.pairs, r.bucket] = 8 * len(r.filter), at
+        for kind, r in [(0, r) for r in alone] + [(1, r) for r in pairs]:
+            self.sizes[kind, r.bucket], self.starts[kind, r.bucket] = 8 * len(r.filter), at
             parts.append(np.frombuffer(r.filter, np.uint8))
             at += len(r.filter)
         self.bits = np.concatenate(parts)
-        frequent = [r for r in rows if not r.pairs]
-        keys = np.concatenate([np.frombuffer(r.keys, np.uint64) for r in frequent] + [np.zeros(0, np.uint64)])
-        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in frequent] + [np.zeros(0, np.int64)])
+        keys = np.concatenate([np.frombuffer(r.keys, np.uint64) for r in alone] + [np.zeros(0, np.uint64)])
+        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in alone] + [np.zeros(0, np.int64)])
         order = np.argsort(keys)
         self.keys, self.counts = keys[order], counts[order]
 
@@ -141,30 +140,41 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
     packed = pack_documents(docs, doc_id, text, learned)
     buckets = bucket_count(packed)
 
-    def counted(group: Group) -> Iterator[tuple]:
+    def counted(grams: np.ndarray) -> Iterator[tuple]:
+        found, counts = np.unique(grams, return_counts=True)
+        for bucket, columns in by_bucket(found, buckets, found, counts.astype(np.uint32)):
+            yield bucket, int(np.frombuffer(columns[1], np.uint32).sum()), *columns
+
+    def single(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
-        known = group.flags[texts]
-        for pairs, grams in enumerate((keys[known], _pairs(keys)[known])):
-            found, counts = np.unique(grams, return_counts=True)
-            for bucket, columns in by_bucket(found, buckets, found, counts.astype(np.uint32)):
-                yield pairs, bucket, int(np.frombuffer(columns[1], np.uint32).sum()), *columns
-
-    grams = stored(each_group(packed, counted, "pairs int, bucket int, total long, keys binary, counts binary"), "gram-counts")
-    tokens = grams.where("pairs = 0").agg(F.sum("total")).first()[0] or 0
+        return counted(keys[group.flags[texts]])
+
+    columns = "bucket int, total long, keys binary, counts binary"
+    singles = stored(each_group(packed, single, columns), "word-counts")
+    tokens = singles.agg(F.sum("total")).first()[0] or 0
     least = max(1.0, tokens / MOST_GRAMS)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(joined(rows["keys"], np.uint64)[0], joined(rows["counts"], np.uint32)[0].astype(np.int64))
         kept = counts >= least
-        pairs = rows["pairs"].iloc[0]
-        exact = (b"", b"") if pairs else (keys[kept].tobytes(), counts[kept].tobytes())
-        out = (pairs, rows["bucket"].iloc[0], len(keys), log_filter(keys[kept], counts[kept], least).tobytes(), *exact)
-        return pd.DataFrame([out], columns=["pairs", "bucket", "different", "filter", "keys", "counts"])
+        out = (rows["bucket"].iloc[0], len(keys), log_filter(keys[kept], counts[kept], least).tobytes(), keys[kept].tobytes(), counts[kept].tobytes())
+        return pd.DataFrame([out], columns=["bucket", "different", "filter", "keys", "counts"])
 
     # At most MOST_GRAMS keys and levels of each kind in all.
-    parts = grams.groupBy("pairs", "bucket").applyInPandas(merged, "pairs int, bucket int, different long, filter binary, keys binary, counts binary").collect()
-    words = sum(r.different for r in parts if not r.pairs)
-    model = docs.sparkSession.sparkContext.broadcast(Model(parts, buckets, tokens, words, least))
+    result = "bucket int, different long, filter binary, keys binary, counts binary"
+    alone = singles.groupBy("bucket").applyInPandas(merged, result).collect()
+    words = sum(r.different for r in alone)
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent = share(Model(alone, [], buckets, tokens, words, least))
+
+    def double(group: Group) -> Iterator[tuple]:
+        keys, texts = tokens_of(group)
+        # A pair is at most as frequent as either of its words.
+        common = frequent.value.exact(keys) >= 0
+        return counted(_pairs(keys)[group.flags[texts] & common & np.concatenate(([True], common[:-1]))])
+
+    both = each_group(packed, double, columns).groupBy("bucket").applyInPandas(merged, result).drop("keys", "counts").collect()
+    model = share(Model(alone, both, buckets, tokens, words, least))
 
     def scored(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
@@ -176,7 +186,7 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
         scores = np.bincount(texts, model.value.log_probabilities(keys), n)
         ids = np.array([x if x is not None else 0 for x in group.ids], np.int64)
         own = np.rec.fromarrays([ids, [x is None for x in group.ids], np.bincount(texts, minlength=n), scores], names="id,none,tokens,score")
-        yield -1, group.number, own.tobytes(), np.arange(n, dtype=np.uint32).tobytes(), base.tobytes(), known.astype(np.int64).tobytes()
+        yield own_bucket(group), group.number, own.tobytes(), np.arange(n, dtype=np.uint32).tobytes(), base.tobytes(), known.astype(np.int64).tobytes()
         rare, texts = keys[~frequent], texts[~frequent]
         order = np.lexsort((texts, rare))
         rare, texts = rare[order], texts[order]
@@ -186,8 +196,6 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
         for bucket, columns in by_bucket(rare, buckets, rare, texts.astype(np.uint32), times, group.flags[texts]):
             yield bucket, group.number, *columns
 
-    sent = stored(each_group(packed, scored, "bucket int, group long, keys binary, texts binary, times binary, learned binary"), "rare-words")
-
     def shares(rows: pd.DataFrame) -> pd.DataFrame:
         keys, part = joined(rows["keys"], np.uint64)
         texts, times, known = joined(rows["texts"], np.uint32)[0], joined(rows["times"], np.uint32)[0].astype(np.int64), joined(rows["learned"], bool)[0]
@@ -198,8 +206,8 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
         for group, a, b in zip(rows["group"], edges, edges[1:]):
             own, at = np.unique(texts[a:b], return_inverse=True)
             base = np.bincount(at, times[a:b] * np.log10(counts[a:b] + 0.5))
-            out.append((-1, group, b"", own.tobytes(), base.tobytes(), np.bincount(at, times[a:b] * (counts[a:b] > 0)).astype(np.int64).tobytes()))
-        return pd.DataFrame(out, columns=list(rows.columns))
+            out.append((group, b"", own.tobytes(), base.tobytes(), np.bincount(at, times[a:b] * (counts[a:b] > 0)).astype(np.int64).tobytes()))
+        return pd.DataFrame(out, columns=list(rows.columns[1:]))
 
     scale = np.log10(tokens + 0.5 * (words + 1))
 
@@ -215,5 +223,6 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
             {"doc_id": ids, "n_tokens": own["tokens"], "n_known": known, "train_tokens": tokens, "base_score": base, "score": own["score"]}
         )
 
-    rare = sent.where("bucket >= 0").groupBy("bucket").applyInPandas(shares, sent.schema)
-    return sent.where("bucket < 0").unionByName(rare).groupBy("group").applyInPandas(added, SCORES)
+    sums = "group long, keys binary, texts binary, times binary, learned binary"
+    sent = each_group(packed, scored, f"bucket long, {sums}")
+    return exchange(sent, shares, sums).groupBy("group").applyInPandas(added, SCORES)

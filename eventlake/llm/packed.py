@@ -100,6 +100,24 @@ def bucket_count(packed: DataFrame, bytes_each: int = 64_000_000) -> int:
     return max(int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * size // bytes_each)
 
 
+def exchange(sent: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``work`` makes of the rows of each bucket; rows a group sends to itself pass unchanged.
+
+    Those have the bucket of :func:`own_bucket`, so that one pass over the
+    texts serves both and nothing has to be stored on the way.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[names] if rows["bucket"].iloc[0] < 0 else work(rows)
+
+    return sent.groupBy("bucket").applyInPandas(run, schema)
+
+
+def own_bucket(group: Group) -> int:
+    return -1 - group.number
+
+
 def joined(parts: pd.Series, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of ``parts`` as one, and for each value the part it came from."""
     arrays = [np.frombuffer(x, kind) for x in parts]

@@ -52,8 +52,8 @@ def test_word_order_matters_on_held_out_texts(spark, documents):
 def test_filter_gives_counts_back():
     r = np.random.default_rng(1)
     keys, counts = r.integers(0, 1 << 63, 5000, np.uint64), r.integers(1, 3000, 5000)
-    row = type("Row", (), {"pairs": 0, "bucket": 0, "filter": ngram_scores.log_filter(keys, counts, 1.0).tobytes(), "keys": b"", "counts": b""})
-    model = ngram_scores.Model([row], 1, 10, 10, 1.0)
+    row = type("Row", (), {"bucket": 0, "filter": ngram_scores.log_filter(keys, counts, 1.0).tobytes(), "keys": b"", "counts": b""})
+    model = ngram_scores.Model([row], [], 1, 10, 10, 1.0)
     ratio = model.estimate(keys, 0) / counts
     assert (ratio > 0.7).all() and (ratio < 1.5).mean() > 0.97
     assert (model.estimate(r.integers(0, 1 << 63, 5000, np.uint64), 0) > 0).mean() < 0.03
