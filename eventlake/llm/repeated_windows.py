@@ -18,8 +18,18 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, joined, pack_documents, same_as_before, with_marks
-from eventlake.session import stored
+from eventlake.llm.packed import (
+    Group,
+    bucket_count,
+    by_bucket,
+    each_group,
+    exchange,
+    joined,
+    own_bucket,
+    pack_documents,
+    same_as_before,
+    with_marks,
+)
 
 # Perfect difference covers: every difference modulo the period occurs once.
 COVERS = {31: (1, 5, 11, 24, 25, 27), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (0, 1), 1: (0,)}
@@ -76,7 +86,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, doc_id: str = "doc
         order = np.argsort(keys, kind="stable")
         same = same_as_before(keys[order])
         again = same | np.append(same[1:], False)
-        yield -1, group.number, b"", np.sort(at[order][again]).astype(np.uint32).tobytes()
+        yield own_bucket(group), group.number, b"", np.sort(at[order][again]).astype(np.uint32).tobytes()
         keys, at = keys[order][~same], at[order][~same].astype(np.uint32)
         # Half of the key tells anchors of a bucket apart well enough: a chance match costs one comparison.
         for bucket, (key, place) in by_bucket(keys, buckets, (keys >> np.uint64(32)).astype(np.uint32), at):
@@ -101,7 +111,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, doc_id: str = "doc
         order = np.lexsort((at, second, first))
         first, second, at = first[order], second[order], at[order]
         same = same_as_before(first, second)
-        yield -1, group.number, b"", b"", b"", at[same].astype(np.uint32).tobytes()
+        yield own_bucket(group), group.number, b"", b"", b"", at[same].astype(np.uint32).tobytes()
         first, second, at = first[~same], second[~same], at[~same]
         ids = group.order()[words.document[at]]
         for bucket, columns in by_bucket(first, buckets, first, second, ids, at.astype(np.uint32)):
@@ -127,16 +137,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, doc_id: str = "doc
             left = words.words[a:b] if not removed else [words.words[i] for i in np.flatnonzero(~gone[a:b]) + a]
             yield key, int(b - a), removed, b" ".join(left).decode()
 
-    found = _exchange(each_group(packed, anchors, "bucket int, group long, keys binary, places binary"), shared)
-    sent = each_group(with_marks(packed, found), candidates, "bucket int, group long, keys binary, more binary, ids binary, places binary")
-    return each_group(with_marks(packed, _exchange(sent, later)), cut, "doc_id long, n_words long, n_removed long, text string")
-
-
-def _exchange(sent: DataFrame, work) -> DataFrame:
-    """Answers for the groups: what they marked themselves and what a bucket's rows show together."""
-    sent = stored(sent, "sent-keys")
-    own = sent.where("bucket < 0").select("group", "places")
-    return stored(own.unionByName(sent.where("bucket >= 0").groupBy("bucket").applyInPandas(work, MARKS)), "marked-places")
+    found = exchange(each_group(packed, anchors, "bucket long, group long, keys binary, places binary"), shared, MARKS)
+    sent = each_group(with_marks(packed, found), candidates, "bucket long, group long, keys binary, more binary, ids binary, places binary")
+    return each_group(with_marks(packed, exchange(sent, later, MARKS)), cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def _answers(rows: pd.DataFrame, part: np.ndarray, chosen: np.ndarray) -> pd.DataFrame:
