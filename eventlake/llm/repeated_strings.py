@@ -25,7 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.fm_index import long_prefixes, suffix_array
-from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, joined, pack_documents, same_as_before, with_marks
+from eventlake.llm.packed import (
+    Group,
+    bucket_count,
+    by_bucket,
+    each_group,
+    exchange,
+    joined,
+    own_bucket,
+    pack_documents,
+    same_as_before,
+    with_marks,
+)
 from eventlake.session import stored
 
 MOST_REGIONS = 2000
@@ -108,7 +119,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
         keys, whole, starts, counts = keys[order], whole[order], starts[order], counts[order]
         same = same_as_before(keys, whole)
         again = same | np.append(same[1:], False)
-        yield -1, group.number, b"", b"", _marks(starts[again], counts[again], np.full(again.sum(), WHOLE), starts[again])
+        yield own_bucket(group), group.number, b"", b"", _marks(starts[again], counts[again], np.full(again.sum(), WHOLE), starts[again])
         kept = ~same
         places = np.column_stack((starts, counts, again))[kept].astype(np.uint32)
         for bucket, columns in by_bucket(keys[kept], buckets, keys[kept], whole[kept], places):
@@ -129,13 +140,14 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
         kind = how + WHOLE * repeated
         return _answers(rows, part, kind > 0, starts, counts, kind, keys >> np.uint64(32))
 
-    marked = _exchange(each_group(packed, anchored, "bucket int, group long, keys binary, more binary, places binary"), sorted_out, "marked-regions")
+    anchors = each_group(packed, anchored, "bucket long, group long, keys binary, more binary, places binary")
+    marked = stored(exchange(anchors, sorted_out, MARKS), "marked-regions")
     with_regions = with_marks(packed, marked)
 
     def sent(group: Group) -> Iterator[tuple]:
         starts, counts, kinds, keys = group.marks.reshape(-1, 4).astype(np.int64).T
         whole = (kinds & WHOLE) > 0
-        yield -1, group.number, b"", b"", _marks(starts[whole], counts[whole])
+        yield own_bucket(group), group.number, b"", b"", _marks(starts[whole], counts[whole])
         at = np.flatnonzero(kinds & COMPARED)
         for bucket, (which,) in by_bucket(keys[at].astype(np.uint64), parts, at):
             which = np.frombuffer(which, np.int64)
@@ -150,7 +162,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
             first, second, places = first[order], second[order], places[order]
             same = same_as_before(first, second)
             again = same | np.append(same[1:], False)
-            yield -1, group.number, b"", b"", _marks(places[again], np.ones(again.sum()))
+            yield own_bucket(group), group.number, b"", b"", _marks(places[again], np.ones(again.sum()))
             for bucket, columns in by_bucket(first[~same], buckets, first[~same], second[~same], places[~same].astype(np.uint32)):
                 yield parts + bucket, group.number, *columns
 
@@ -196,17 +208,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
     # Different regions have at most twice the bytes of a string and its anchor's reach.
     compared_regions = marked.select(F.sum(F.length("places"))).first()[0] or 0
     parts = max(buckets, int(compared_regions / 16 * 1.5 * length / REGION_BYTES))
-    answers = _exchange(each_group(with_regions, sent, "bucket int, group long, keys binary, more binary, places binary"), compared, "repeated-strings")
+    found = each_group(with_regions, sent, "bucket long, group long, keys binary, more binary, places binary")
+    answers = exchange(found, compared, MARKS)
     return each_group(with_marks(packed, answers), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, data binary")
 
 
-def _exchange(sent: DataFrame, work, name: str) -> DataFrame:
-    """Answers for the groups: what they marked themselves and what a bucket's rows show together."""
-    sent = stored(sent, "sent-keys")
-    own = sent.where("bucket < 0").select("group", "places")
-    return stored(own.unionByName(sent.where("bucket >= 0").groupBy("bucket").applyInPandas(work, MARKS)), name)
-
-
 def _answers(rows: pd.DataFrame, part: np.ndarray, chosen: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
     """For each row the ``columns`` of what was ``chosen`` of it, as marks."""
     order = np.flatnonzero(chosen)
