@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # An archive file is named for its batch hour, with the hour not zero-padded:
 # 2024-03-10-4.json.gz. Any other name (2024-03-09-05.json.gz, a .part
 # leftover, notes.txt) is not an archive file.
-CANONICAL_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz$"
+CANONICAL_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz\z"
 
 # The only timestamp shape accepted for created_at.
-CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 # Event types of each category, matched exactly and case-sensitively; any other
 # type falls in "other".
@@ -33,11 +33,11 @@ BOT_SUFFIX = "[bot]"
 
 # The fields bronze keeps from an event object. Fields whose JSON type must be
 # checked are read as VARIANT, which keeps an explicit null (VOID) apart from an
-# absent key (SQL NULL). The line is wrapped in [ ] so that text after the
-# object makes the parse fail instead of being ignored.
+# absent key (SQL NULL). The line is parsed as the first of two array elements;
+# the second is there only if the line was one whole value and nothing more.
 RECORD_SCHEMA = (
     "array<struct<id variant, type string, actor variant, repo variant, "
-    "created_at variant, public variant, org variant>>"
+    "created_at variant, public variant, org variant, `end of line` boolean>>"
 )
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -83,8 +83,9 @@ def is_blank(line: Column) -> Column:
 
 
 def parse_record(line: Column) -> Column:
-    """Parse one line into an array that holds the event object when the line is one."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), RECORD_SCHEMA, JSON_OPTIONS)
+    """Parse one line, white space around it aside, into an array of the event object and an end mark."""
+    trimmed = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+    return F.from_json(F.concat(F.lit("["), trimmed, F.lit(', {"end of line": true}]')), RECORD_SCHEMA, JSON_OPTIONS)
 
 
 def _object_or_null(v: Column, struct_type: str) -> tuple[Column, Column]:
@@ -103,11 +104,7 @@ def classify_record(parsed: Column, line: Column) -> dict[str, Column]:
     set but whose ``created_at`` is null has a timestamp of another shape.
     """
     rec = F.get(parsed, 0)
-    # The wrapped parse stops at the array's closing bracket, so a valid line
-    # must also end with the object's closing brace.
-    is_object = F.coalesce(
-        parsed.isNotNull() & (F.size(parsed) == 1) & rec.isNotNull() & line.rlike(r"\}\s*$"), F.lit(False)
-    )
+    is_object = F.coalesce((F.size(parsed) == 2) & rec.isNotNull() & F.get(parsed, 1)["end of line"], F.lit(False))
 
     id_type = F.schema_of_variant(rec["id"])
     # A whole decimal type holds both integers beyond 64 bits and literals such

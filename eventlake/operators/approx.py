@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import events as E
 
-LG_K = 12
+LG_K = 14
 
 
 def _sketch(col: str, lg_k: int = LG_K):

@@ -261,25 +261,27 @@ LEFT JOIN lc ON lc.file_name = g.file_name
 LEFT JOIN rc ON rc.date = g.date AND rc.hour = g.hour
 """
 
-PENDING_HOURS_SQL = "WITH " + _CANON_LANDED + """,
-runs AS (SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour FROM flow_runs),
-bounds AS (
-  SELECT least((SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM canon_landed),
-               (SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM runs)) AS lo,
-         greatest((SELECT max(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM canon_landed),
-                  (SELECT max(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM runs)) AS hi
-),
+_HOUR_GRID = """
 grid AS (
   SELECT strftime(h, '%Y-%m-%d') AS date, CAST(hour(h) AS INTEGER) AS hour,
          strftime(h, '%Y-%m-%d') || '-' || CAST(hour(h) AS VARCHAR) || '.json.gz' AS file_name
   FROM bounds, LATERAL unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS g(h)
 )
+"""
+
+PENDING_HOURS_SQL = "WITH " + _CANON_LANDED + """,
+bounds AS (SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) AS lo, max(CAST(date AS TIMESTAMP) + to_hours(hour)) AS hi FROM canon_landed),""" + _HOUR_GRID + """
 SELECT date, hour, file_name FROM grid
 WHERE file_name NOT IN (SELECT file_name FROM landed)
 """
 
-HOUR_MANIFEST_SQL = PENDING_HOURS_SQL.replace(
-    """SELECT date, hour, file_name FROM grid
-WHERE file_name NOT IN (SELECT file_name FROM landed)""",
-    "SELECT date, hour, file_name, 'https://data.gharchive.org/' || file_name AS url FROM grid",
-)
+HOUR_MANIFEST_SQL = "WITH " + _CANON_LANDED + """,
+runs AS (SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour FROM flow_runs),
+bounds AS (
+  SELECT least((SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM canon_landed),
+               (SELECT min(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM runs)) AS lo,
+         greatest((SELECT max(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM canon_landed),
+                  (SELECT max(CAST(date AS TIMESTAMP) + to_hours(hour)) FROM runs)) AS hi
+),""" + _HOUR_GRID + """
+SELECT date, hour, file_name, 'https://data.gharchive.org/' || file_name AS url FROM grid
+"""

@@ -55,9 +55,7 @@ def run_bronze(lines: DataFrame, root: str, start, end, hours=None) -> int:
     lines) is persisted and feeds both writes.
     """
     hours = hours if hours is not None else hours_between(start, end)
-    selected = select_hours(lines, start, end)
-    if len(hours) != len(hours_between(start, end)):
-        selected = selected.where(L.hour_filter(hours))
+    selected = select_hours(lines, min(hours), max(hours)).where(L.hour_filter(hours))
     classified = classify_lines(selected).withColumn(
         "line", F.when(F.col("reason").isNotNull(), F.col("line"))
     )
@@ -152,18 +150,37 @@ def sql_query(spark: SparkSession, statement: str, args: dict | None = None) ->
     return spark.sql(statement, args=args)
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether the catalog tables are those published from the gold tables under ``root``."""
+    for name in schemas.GOLD_TABLES:
+        if not spark.catalog.tableExists(name):
+            return False
+        detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if not detail.get("Location", "").endswith(f"{root.rstrip('/').rpartition('/')[2]}/published/{name}"):
+            return False
+    return True
+
+
+def finished_hours(flow_runs: DataFrame) -> DataFrame:
+    """The ``date, hour`` of batch hours whose stages are all done in the run log."""
+    from eventlake.operators.operations import STAGES, stage_status
+
+    done = stage_status(flow_runs).where("done").groupBy("date", "hour").agg(F.count_distinct("task").alias("n"))
+    return done.where(F.col("n") == len(STAGES)).select("date", "hour")
+
+
 def backfill_range(
-    lines: DataFrame, flow_runs: DataFrame, landed: DataFrame, root: str, start=None, end=None
+    lines: DataFrame, flow_runs: DataFrame, root: str, start=None, end=None
 ) -> DataFrame:
     """Backfill [start, end] (default: the hours of the canonically named files present).
 
-    Hours whose three stages are all done in the run log are skipped; the rest
-    go through bronze and silver one batch date at a time, and each finished
-    date is recorded in a progress table under ``root`` so an interrupted
-    backfill resumes after the dates already recorded. Gold is then rebuilt
-    from silver of the whole range. Returns ``date, hour, action``.
+    An hour is skipped when the run log has all its stages done and its rows are
+    stored under ``root``, or when it has no lines. The rest go through bronze
+    and silver one batch date at a time. Each hour that had lines is then
+    recorded under ``root``, so an interrupted or extended backfill runs only
+    the hours still missing. Gold is rebuilt from silver of the whole range.
+    Returns ``date, hour, action``.
     """
-    from eventlake.operators.operations import STAGES, stage_status
     from eventlake.sources.archive import hour_manifest
 
     spark = lines.sparkSession
@@ -171,33 +188,34 @@ def backfill_range(
     if bounds is None:
         return spark.createDataFrame([], "date string, hour int, action string")
     start, end = bounds
-    status = stage_status(flow_runs).where(F.col("done"))
-    done_hours = (
-        status.groupBy("date", "hour")
-        .agg(F.count_distinct("task").alias("n"))
-        .where(F.col("n") == len(STAGES))
-        .select("date", "hour")
-    )
+    done_hours = finished_hours(flow_runs)
     grid = hour_manifest(spark, start, end).select("date", "hour")
-    skipped = {(r["date"], r["hour"]) for r in grid.join(done_hours, ["date", "hour"], "left_semi").collect()}
+    done = {(r["date"], r["hour"]) for r in grid.join(done_hours, ["date", "hour"], "left_semi").collect()}
+    present = {(r["date"], r["hour"]) for r in select_hours(lines, start, end).select("date", "hour").distinct().collect()}
+    stored = set()
+    if L.layer_exists(spark, root, L.SILVER):
+        stored = {(r["date"], r["hour"]) for r in L.hour_counts(spark, root, L.SILVER, start, end).collect()}
+    skipped = {h for h in done if h in stored or h not in present}
     progress_path = f"{root.rstrip('/')}/_progress/backfill"
     recorded = set()
     if L.layer_exists(spark, root, "_progress/backfill"):
-        recorded = {r["date"] for r in spark.read.schema("date string").parquet(progress_path).collect()}
+        recorded = {(r["date"], r["hour"]) for r in spark.read.schema("date string, hour int").parquet(progress_path).collect()}
     todo_by_date: dict[str, list] = {}
     for h in hours_between(start, end):
         key = (f"{h:%Y-%m-%d}", h.hour)
-        if key not in skipped:
+        if key in present and key not in skipped and key not in recorded:
             todo_by_date.setdefault(key[0], []).append(h)
     for date in sorted(todo_by_date):
-        if date in recorded:
-            continue
         hours = todo_by_date[date]
         run_bronze(lines, root, start, end, hours=hours)
         run_silver(spark, root, start, end, hours=hours)
-        spark.createDataFrame([(date,)], "date string").write.mode("append").parquet(progress_path)
-    run_gold(spark, root, start, end)
-    counts = L.read_layer(spark, root, L.BRONZE, start, end).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n"))
+        finished = [(date, h.hour) for h in hours]
+        spark.createDataFrame(finished, "date string, hour int").write.mode("append").parquet(progress_path)
+    if L.layer_exists(spark, root, L.SILVER):
+        run_gold(spark, root, start, end)
+    counts = spark.createDataFrame([], "date string, hour int, n long")
+    if L.layer_exists(spark, root, L.BRONZE):
+        counts = L.hour_counts(spark, root, L.BRONZE, start, end).withColumnRenamed("count", "n")
     skipped_df = spark.createDataFrame(sorted(skipped), "date string, hour int").withColumn("skip", F.lit(True))
     return (
         grid.join(skipped_df, ["date", "hour"], "left")

@@ -10,12 +10,14 @@ are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake import schemas
-from eventlake.functions.hours import hours_between
+from eventlake.functions.hours import to_hour
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -42,21 +44,29 @@ def read_layer(spark: SparkSession, root: str, layer: str, start=None, end=None)
     schema = LAYER_SCHEMAS[layer]
     df = spark.read.schema(schema).parquet(layer_path(root, layer))
     if start is not None or end is not None:
-        hours = hours_between(start, end)
-        df = df.where(hour_filter(hours))
+        df = df.where(range_filter(to_hour(start), to_hour(end)))
     return df.select(*[f.name for f in schema.fields])
 
 
-def hour_filter(hours):
-    """A partition filter for a set of batch hours, grouped by date."""
-    by_date: dict[str, list[int]] = {}
-    for h in hours:
-        by_date.setdefault(f"{h:%Y-%m-%d}", []).append(h.hour)
-    cond = None
-    for d, hs in by_date.items():
-        c = (F.col("date") == d) & F.col("hour").isin(hs)
-        cond = c if cond is None else cond | c
-    return cond
+def range_filter(first: datetime, last: datetime) -> Column:
+    """A partition filter for the batch hours from first to last, of the same size for any range."""
+    date, hour = F.col("date"), F.col("hour")
+    low, high = f"{first:%Y-%m-%d}", f"{last:%Y-%m-%d}"
+    return date.between(low, high) & ((date > low) | (hour >= first.hour)) & ((date < high) | (hour <= last.hour))
+
+
+def hour_filter(hours) -> Column:
+    """A partition filter for a set of batch hours: one range for each run of consecutive hours."""
+    runs: list[list[datetime]] = []
+    for h in sorted(hours):
+        if runs and h - runs[-1][1] <= timedelta(hours=1):
+            runs[-1][1] = h
+        else:
+            runs.append([h, h])
+    parts = [range_filter(*run) for run in runs] or [F.lit(False)]
+    while len(parts) > 1:  # joined in pairs, so that the expression stays shallow
+        parts = [a | b for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) & ~1 :]
+    return parts[0]
 
 
 def layer_exists(spark: SparkSession, root: str, layer: str) -> bool:

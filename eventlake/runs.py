@@ -57,7 +57,8 @@ def actor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored layers built in this session, by input: (application, folder, size,
 # modification time) -> workspace root.
 _LAYERS: dict[tuple, str] = {}
-_PUBLISHED: dict[str, tuple] = {}
+# Gold tables built for publishing, by the same key -> (root, report).
+_PUBLISHED: dict[tuple, tuple] = {}
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
@@ -175,30 +176,27 @@ def run_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bronze and silver, then write the five gold tables and report their row counts."""
+    """Write the five gold tables of all silver rows and report their row counts."""
     root = S.new_workspace(spark, "gold_tables")
-    lines = archive_lines(spark, data_dir)
-    start, end = J.resolve_range(lines)
-    J.run_bronze(lines, root, start, end)
-    J.run_silver(spark, root, start, end)
-    return J.run_gold(spark, root, start, end)
+    L.write_gold(G.gold_tables(silver(spark, data_dir)), root)
+    return J.gold_row_counts(spark, root)
 
 
 def published(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Run every hour present through gold and publish the gold tables.
+    """Build the gold tables of every hour present and publish them.
 
-    Within a session the catalog tables are reused while they were last
+    Within a session the catalog tables are reused while they still are those
     published from the same input.
     """
     key = _fingerprint(spark, data_dir)
-    last = _PUBLISHED.get("current")
-    if last is not None and last[0] == key:
-        return last[1], last[2]
-    root = S.new_workspace(spark, "publish")
-    J.run_hours(archive_lines(spark, data_dir), root).collect()
-    report = J.publish_gold(spark, root)
-    report = spark.createDataFrame(report.collect(), report.schema)
-    _PUBLISHED["current"] = (key, root, report)
+    root, report = _PUBLISHED.get(key, (None, None))
+    if root is None:
+        root = S.new_workspace(spark, "publish")
+        L.write_gold(G.gold_tables(silver(spark, data_dir)), root)
+    if report is None or not J.is_published(spark, root):
+        report = J.publish_gold(spark, root)
+        report = spark.createDataFrame(report.collect(), report.schema)
+        _PUBLISHED[key] = (root, report)
     return root, report
 
 
@@ -331,9 +329,9 @@ def resume_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours the schedule covers (landed files and run-log requests) whose file has not landed."""
+    """Hours between the first and the last landed file whose own file has not landed."""
     landed = landed_files(spark, data_dir)
-    bounds = OP.scheduled_bounds(flow_runs(spark, data_dir), landed)
+    bounds = J.resolve_range(A.landed_archives(landed))
     if bounds is None:
         return spark.createDataFrame([], "date string, hour int, file_name string")
     return A.pending_hours(A.hour_manifest(spark, *bounds), landed)
@@ -432,10 +430,12 @@ def daily_repo_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every hour present, starting from stored layers of the hours the run log has as done."""
     root = S.new_workspace(spark, "backfill")
-    return J.backfill_range(
-        archive_lines(spark, data_dir), flow_runs(spark, data_dir), landed_files(spark, data_dir), root
-    )
+    done = J.finished_hours(flow_runs(spark, data_dir))
+    L.write_hours(bronze(spark, data_dir).join(done, ["date", "hour"], "left_semi"), root, L.BRONZE)
+    L.write_hours(silver(spark, data_dir).join(done, ["date", "hour"], "left_semi"), root, L.SILVER)
+    return J.backfill_range(archive_lines(spark, data_dir), flow_runs(spark, data_dir), root)
 
 
 def hour_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

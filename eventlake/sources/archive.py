@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.functions import events as E
-from eventlake.functions.hours import archive_file_names, ntz_literal, to_hour
+from eventlake.functions.hours import ntz_literal, to_hour
 
 ARCHIVE_URL_PREFIX = "https://data.gharchive.org/"
 
@@ -31,18 +31,28 @@ def read_archive_files(spark: SparkSession, paths) -> DataFrame:
 def select_hours(lines: DataFrame, start=None, end=None) -> DataFrame:
     """Lines of canonically named files of [start, end], with their batch date and hour.
 
-    With bounds, the exact file names of the range are pushed to the scan as an
-    IN filter; other names (a zero-padded copy, a ``.part`` leftover) never match.
+    With bounds, those of the file names are pushed to the scan, whatever the
+    length of the range; the exact hours are checked on the rows that remain.
     """
     if start is not None or end is not None:
         if start is None or end is None:
             raise ValueError("give both the first and the last hour, or neither")
-        lines = lines.where(F.col("file_name").isin(archive_file_names(start, end)))
-    return (
+        first, last = to_hour(start), to_hour(end)
+        if last < first:
+            raise ValueError(f"last hour {last} is before first hour {first}")
+        # A date's file names follow the date itself and come before the date and a full stop.
+        lines = lines.where(F.col("file_name").between(f"{first:%Y-%m-%d}", f"{last:%Y-%m-%d}."))
+    found = (
         lines.withColumn("date", E.file_date(F.col("file_name")))
         .withColumn("hour", E.file_hour(F.col("file_name")))
         .where(F.col("date").isNotNull())
     )
+    if start is None:
+        return found
+    date, hour = F.col("date"), F.col("hour")
+    return found.where(
+        ((date > f"{first:%Y-%m-%d}") | (hour >= first.hour)) & ((date < f"{last:%Y-%m-%d}") | (hour <= last.hour))
+    )
 
 
 def hour_manifest(spark: SparkSession, start, end) -> DataFrame:

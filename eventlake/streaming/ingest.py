@@ -23,8 +23,9 @@ QUARANTINE = "quarantine"
 
 
 def archive_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of files landing in a folder, as (file_name, line), oldest files first."""
-    reader = spark.readStream.format("text")
+    """Lines of files landing in a folder, as (file_name, line), oldest files first and none skipped for its age."""
+    # By default the source passes over files a week older than the newest one.
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_dir).select(

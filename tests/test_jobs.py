@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from eventlake import schemas
+from eventlake import runs, schemas
 from eventlake.operators.delivery import latest_by_id
 from eventlake.operators.gold import gold_tables
 from eventlake.operators.silver import silver_events
 from eventlake.plans import jobs as J
 from eventlake.plans import layers as L
 from eventlake.plans import upserts as U
+from eventlake.sources import archive as A
+from eventlake.streaming.ingest import archive_stream
 
 
 def _silver(spark, rows):
@@ -70,20 +73,63 @@ def test_backfill_skips_done_hours_and_resumes(spark, workdir):
     lines = spark.createDataFrame(
         [("2024-01-01-1.json.gz", EVENT % ("1", 1)), ("2024-01-01-3.json.gz", EVENT % ("3", 3))], schemas.ARCHIVE_LINES
     )
-    runs = spark.createDataFrame(
+    log = spark.createDataFrame(
         [(i, t, 2024, 1, 1, 1, 1, "COMPLETED", datetime(2024, 1, 1, 2), datetime(2024, 1, 1, 2, 1), None)
          for i, t in enumerate(["ingest-to-bronze", "transform-to-silver", "aggregate-to-gold"])],
         schemas.FLOW_RUNS,
     )
-    landed = spark.createDataFrame([], schemas.LANDED_FILES)
-    actions = {(r["hour"]): r["action"] for r in J.backfill_range(lines, runs, landed, workdir).collect()}
-    assert actions == {1: "skipped", 2: "empty", 3: "ingested"}
-    stored = {r["hour"] for r in L.read_layer(spark, workdir, L.SILVER).collect()}
-    assert stored == {3}
-    # A second run finds the date recorded as done and does not ingest it again.
-    more = lines.unionByName(spark.createDataFrame([("2024-01-01-2.json.gz", EVENT % ("2", 2))], schemas.ARCHIVE_LINES))
-    J.backfill_range(more, runs, landed, workdir).collect()
-    assert {r["hour"] for r in L.read_layer(spark, workdir, L.SILVER).collect()} == {3}
+    actions = {(r["hour"]): r["action"] for r in J.backfill_range(lines, log, workdir).collect()}
+    # Hour 1 is done in the run log, but nothing of it is stored here yet.
+    assert actions == {1: "ingested", 2: "empty", 3: "ingested"}
+    assert {r["hour"] for r in L.read_layer(spark, workdir, L.SILVER).collect()} == {1, 3}
+    # A second, longer run takes the hours that are new and skips those done and stored.
+    more = lines.unionByName(
+        spark.createDataFrame([(f"2024-01-01-{h}.json.gz", EVENT % (h, h)) for h in (2, 4, 5)], schemas.ARCHIVE_LINES)
+    )
+    actions = {(r["hour"]): r["action"] for r in J.backfill_range(more, log, workdir).collect()}
+    assert actions == {1: "skipped", 2: "ingested", 3: "ingested", 4: "ingested", 5: "ingested"}
+    assert sum(r["total_events"] for r in L.read_gold(spark, workdir, "hourly_activity").collect()) == 5
+
+
+def test_ten_years_of_hours_plan_quickly(spark, workdir):
+    lines = spark.createDataFrame([("2024-01-01-1.json.gz", EVENT % ("1", 1))], schemas.ARCHIVE_LINES)
+    J.run_bronze(lines, workdir, "2024-01-01 01", "2024-01-01 01")
+    began = time.time()
+    found = L.read_layer(spark, workdir, L.BRONZE, "2015-01-01", "2024-12-31 23")
+    assert found.count() == 1 and A.select_hours(lines, "2015-01-01", "2024-12-31 23").count() == 1
+    assert time.time() - began < 20
+    scattered = L.hour_filter([datetime(2024, 1, 1) + timedelta(hours=2 * i + 1) for i in range(2000)])
+    assert L.read_layer(spark, workdir, L.BRONZE).where(scattered).count() == 1
+
+
+def test_reports_come_from_their_own_archive(spark, workdir):
+    """Another archive's tables, published in between, are never served."""
+    for name, rows in (("a", [("2024-01-01-1.json.gz", EVENT % ("1", 1))]), ("b", []), ("c", [("notes.txt", "x")])):
+        spark.createDataFrame(rows, schemas.ARCHIVE_LINES).write.parquet(f"{workdir}/{name}/archive_lines.parquet")
+    assert runs.top_repos_page(spark, f"{workdir}/a").count() == 1
+    assert runs.top_repos_page(spark, f"{workdir}/b").count() == 0
+    assert runs.summary_stats(spark, f"{workdir}/c").count() == 1
+    assert runs.top_repos_page(spark, f"{workdir}/a").count() == 1
+
+
+def test_stream_takes_files_of_any_age(spark, workdir):
+    def land(name, day):
+        path = f"{workdir}/landing/{name}"
+        with open(path, "w") as f:
+            f.write("made-up line")
+        os.utime(path, (day, day))
+
+    def run():
+        stream = archive_stream(spark, f"{workdir}/landing").writeStream.option("checkpointLocation", f"{workdir}/state")
+        stream.trigger(availableNow=True).format("parquet").start(f"{workdir}/out").awaitTermination()
+        return sorted(r["file_name"] for r in spark.read.parquet(f"{workdir}/out").collect())
+
+    os.makedirs(f"{workdir}/landing")
+    day = 24 * 3600
+    land("new.txt", 400 * day)
+    assert run() == ["new.txt"]
+    land("old.txt", 300 * day)
+    assert run() == ["new.txt", "old.txt"]
 
 
 def test_publish_skips_missing_gold_and_keeps_older_table(spark, workdir):

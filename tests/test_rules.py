@@ -78,6 +78,20 @@ def test_dirty_archive_bronze_and_silver_values(spark, dirty):
     assert (silver["5"]["actor_login"], silver["5"]["repo_short_name"], silver["5"]["hour_of_day"]) == ("", "", None)
 
 
+def test_lines_must_be_one_whole_object(spark):
+    """Made-up lines with text after the object, odd white space, or a newline inside the timestamp."""
+    lines = {
+        '{"id":"1"}]{}': "malformed",
+        '{"id":"1"},{"id":"2"}': "malformed",
+        '{"id":"1"}, {"end of line": true}': "malformed",
+        '{"id":"1","created_at":"2024-01-08T00:00:00Z\\n"}': "bad_timestamp",
+        '{"id":"1"}\x0b': None,
+        ' \t{"id":"1"} ': None,
+    }
+    found = B.classify_archive(spark.createDataFrame([(FILE, line) for line in lines], schemas.ARCHIVE_LINES))
+    assert {r["line"]: r["reason"] for r in found.collect()} == lines
+
+
 def test_quarantine_and_bronze_cover_every_line(spark, dirty):
     classified = B.classify_archive(dirty)
     assert B.bronze_rows(classified).count() + B.quarantine_rows(classified).count() == len(DIRTY)
@@ -105,11 +119,12 @@ def test_monday_is_one(spark):
 
 def _silver_fixture(spark):
     rows = [
-        ("1", "PushEvent", "user1", "owner1/repo1", None, 0),
-        ("2", "PushEvent", "user2", "owner1/repo1", None, 1),
-        ("3", "WatchEvent", "user3", "owner2/repo2", "myorg", 2),
-        ("4", "PullRequestEvent", "user1", "owner1/repo1", None, 3),
-        ("5", "IssuesEvent", "user2", "owner3/repo3", None, 4),
+        ("11", "ForkEvent", "lena", "harbor/crane", None, 6),
+        ("12", "PushEvent", "lena", "harbor/crane", "harbor", 6),
+        ("13", "PushEvent", "omar", "harbor/crane", "harbor", 9),
+        ("14", "PushEvent", "omar", "harbor/crane", "harbor", 9),
+        ("15", "WatchEvent", "kim", "tide/pool", None, 22),
+        ("16", "IssueCommentEvent", "lena", "tide/pool", None, 22),
     ]
     bronze = spark.createDataFrame(
         [(i, t, a, r, datetime(2024, 1, 1, h), True, o, "2024-01-01", h) for i, t, a, r, o, h in rows], schemas.BRONZE
@@ -120,16 +135,17 @@ def _silver_fixture(spark):
 def test_gold_tables_exact_rows(spark):
     silver = _silver_fixture(spark)
     got = {name: [tuple(r) for r in df.collect()] for name, df in G.gold_tables(silver).items()}
-    assert got["top_repos"] == [("owner1/repo1", 3, 2, 0, 0, 1, 2), ("owner2/repo2", 1, 0, 1, 0, 0, 1), ("owner3/repo3", 1, 0, 0, 0, 0, 1)]
-    assert got["event_distribution"] == [("PushEvent", "code", 2), ("IssuesEvent", "issues", 1),
-                                         ("PullRequestEvent", "review", 1), ("WatchEvent", "social", 1)]
-    assert got["hourly_activity"] == [(0, 1, 1, 1), (1, 1, 1, 1), (2, 1, 0, 1), (3, 1, 0, 1), (4, 1, 0, 1)]
-    assert got["top_contributors"] == [("user1", 2, 1, 1, 0), ("user2", 2, 2, 1, 0), ("user3", 1, 1, 0, 1)]
-    assert sorted(got["org_summary"]) == [(False, 4, 2, 2), (True, 1, 1, 1)]
+    assert got["top_repos"] == [("harbor/crane", 4, 3, 0, 1, 0, 2), ("tide/pool", 2, 0, 1, 0, 0, 2)]
+    assert got["event_distribution"] == [
+        ("PushEvent", "code", 3), ("ForkEvent", "social", 1), ("IssueCommentEvent", "issues", 1), ("WatchEvent", "social", 1)
+    ]
+    assert got["hourly_activity"] == [(6, 2, 1, 1), (9, 2, 2, 1), (22, 2, 0, 2)]
+    assert got["top_contributors"] == [("lena", 3, 2, 1, 1), ("omar", 2, 1, 2, 2), ("kim", 1, 1, 0, 0)]
+    assert sorted(got["org_summary"]) == [(False, 3, 2, 2), (True, 3, 2, 1)]
     gold = G.gold_tables(silver)
     summary = R.summary_stats(gold["event_distribution"], gold["top_repos"], gold["top_contributors"]).first()
-    assert tuple(summary) == (5, 3, 3, "PushEvent")
-    assert sorted(tuple(r) for r in R.category_totals(silver).collect()) == [("code", 2), ("issues", 1), ("review", 1), ("social", 1)]
+    assert tuple(summary) == (6, 2, 3, "PushEvent")
+    assert sorted(tuple(r) for r in R.category_totals(silver).collect()) == [("code", 3), ("issues", 1), ("social", 2)]
 
 
 def test_summary_of_empty_tables(spark):
@@ -255,6 +271,6 @@ def test_range_file_names_reach_the_scan(spark, workdir):
     lines = A.read_archive_lines(spark, path)
     df = B.bronze_events(lines, "2024-01-01 01", "2024-01-01 02")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(file_name, [2024-01-01-1.json.gz,2024-01-01-2.json.gz])]" in plan
+    assert "GreaterThanOrEqual(file_name,2024-01-01)" in plan
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
     assert df.count() == 2
