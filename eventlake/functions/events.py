@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # An archive file is named for its batch hour, with the hour not zero-padded:
 # 2024-03-10-4.json.gz. Any other name (2024-03-09-05.json.gz, a .part
 # leftover, notes.txt) is not an archive file.
-CANONICAL_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz\z"
+CANONICAL_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz(?![\s\S])"
 
 # The only timestamp shape accepted for created_at.
 CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
