@@ -66,11 +66,21 @@ def approx_actor_event_quantiles(silver: DataFrame, accuracy: int = 10000) -> Da
 
 def stratified_event_sample(silver: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42,
                             default_fraction: float = 0.01) -> DataFrame:
-    """Each row kept independently with its category's fraction (default 1% each)."""
-    cats = list(E.EVENT_CATEGORIES) + [E.OTHER_CATEGORY]
-    f = {c: default_fraction for c in cats}
-    f.update(fractions or {})
-    return silver.sampleBy("event_category", f, seed)
+    """Each row kept independently with its category's fraction (default 1% each).
+
+    A row is drawn by a hash of the seed, its values and its number among
+    identical rows, so file splits and partitions never change the sample.
+    """
+    cols = silver.columns
+    cats = [*E.EVENT_CATEGORIES, E.OTHER_CATEGORY]
+    share = F.create_map(*[F.lit(x) for c in cats for x in (c, float((fractions or {}).get(c, default_fraction)))])
+    copies = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Copies are numbered in blocks, so a row repeated very often never makes one long array.
+    block, last = F.lit(4096), F.col("_copies") - 1
+    numbered = copies.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), last, block.cast("long"))))
+    numbered = numbered.withColumn("_copy", F.explode(F.sequence("_start", F.least(last, F.col("_start") + block - 1))))
+    drawn = F.xxhash64(F.lit(seed), *cols, *[F.col(c).isNull() for c in cols], "_copy")
+    return numbered.where(F.pmod(drawn, F.lit(1 << 52)) / float(1 << 52) < F.element_at(share, F.col("event_category"))).select(*cols)
 
 
 def approx_top_repos(silver: DataFrame, threshold_fraction: float = 0.01, sample_hits: int = 2000,
@@ -81,7 +91,7 @@ def approx_top_repos(silver: DataFrame, threshold_fraction: float = 0.01, sample
     ``sample_hits`` sampled rows finds the candidates (sampled share at least
     half the threshold). The sampled shares sum to one, so there are at most
     2 / threshold_fraction candidates whatever the data size; only they are
-    counted exactly, through a broadcast semi-join of that bounded list, so
+    counted exactly, through a semi-join with that short list, so
     the estimates are exact counts and no group-by runs over every repository.
     """
     n = silver.count()
@@ -97,7 +107,7 @@ def approx_top_repos(silver: DataFrame, threshold_fraction: float = 0.01, sample
         .select("repo_name")
     )
     return (
-        silver.join(F.broadcast(candidates), "repo_name", "left_semi")
+        silver.join(candidates, "repo_name", "left_semi")
         .groupBy("repo_name")
         .agg(F.count(F.lit(1)).alias("events_estimate"))
         .where(F.col("events_estimate") >= threshold)

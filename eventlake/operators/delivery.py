@@ -3,8 +3,8 @@
 Archives deliver some events more than once: the same line again in the same
 or the next hour's file, and rarely the same id with different content. The
 operators here key on the event id. An id has few copies, so grouping by id
-spreads evenly; the choice of the surviving copy is a ``min_by`` aggregate
-with a map-side partial step rather than a sort of every row.
+spreads evenly, and a partial step before the exchange would remove next to
+nothing: rows are dealt by id first, which leaves one sort within partitions.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def _first_delivery_key():
 def dedupe_events(silver: DataFrame) -> DataFrame:
     """One row per non-null id, the first delivery kept; rows with null id all stay."""
     cols = schemas.SILVER_COLUMNS
-    keyed = silver.where(F.col("id").isNotNull())
+    keyed = silver.where(F.col("id").isNotNull()).repartition("id")
     first = keyed.groupBy("id").agg(F.min_by(F.struct(*cols), _first_delivery_key()).alias("r")).select("r.*")
     return first.unionByName(silver.where(F.col("id").isNull()).select(*cols))
 
@@ -58,6 +58,7 @@ def latest_by_id(silver: DataFrame) -> DataFrame:
     )
     return (
         silver.where(F.col("id").isNotNull())
+        .repartition("id")
         .groupBy("id")
         .agg(F.max_by(F.struct(*cols), key).alias("r"))
         .select("r.*")

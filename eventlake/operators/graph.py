@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import events as E
+from eventlake.operators.components import connected_components
+from eventlake.session import stored
 
 
 def human_edges(silver: DataFrame) -> DataFrame:
@@ -22,53 +24,37 @@ def human_edges(silver: DataFrame) -> DataFrame:
     return silver.where(E.is_human_contributor(F.col("actor_login"))).select("actor_login", "repo_name").distinct()
 
 
-def repo_connected_components(silver: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _numbered(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every repository's ``repo`` number, and the edges as (actor, repo) numbers; actors' numbers are negative."""
+    repos = stored(silver.select("repo_name").distinct().withColumn("repo", F.monotonically_increasing_id()), "repositories")
+    edges = human_edges(silver)
+    actors = stored(edges.select("actor_login").distinct().withColumn("actor", -1 - F.monotonically_increasing_id()), "contributors")
+    return repos, stored(edges.join(repos, "repo_name").join(actors, "actor_login").select("actor", "repo"), "edges")
+
+
+def repo_connected_components(silver: DataFrame) -> DataFrame:
     """Each repository's component (its smallest repository name) and component size.
 
-    Labels start as the repository's own name; every round takes, for each
-    actor, the smallest label of its repositories and, for each repository,
-    the smallest label of its actors, until no label changes.
+    The number of rounds grows with the logarithm of the longest chain of
+    repositories; one without human contributors is a component of its own.
     """
-    edges = human_edges(silver).checkpoint()
-    repos = silver.select("repo_name").distinct()
-    labels = repos.select("repo_name", F.col("repo_name").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        actor_min = edges.join(labels, "repo_name").groupBy("actor_login").agg(F.min("label").alias("a_label"))
-        reached = edges.join(actor_min, "actor_login").groupBy("repo_name").agg(F.min("a_label").alias("r_label"))
-        updated = (
-            labels.withColumnRenamed("label", "label_old")
-            .join(reached, "repo_name", "left")
-            .select(
-                "repo_name",
-                F.least(F.col("label_old"), F.coalesce(F.col("r_label"), F.col("label_old"))).alias("label"),
-                (F.col("r_label") < F.col("label_old")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("changed")).count()
-        labels = updated.select("repo_name", "label")
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                "repo_name", F.col("label").alias("component"), "component_size"
-            )
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+    repos, edges = _numbered(silver)
+    parts = connected_components(edges, "actor", "repo").withColumnRenamed("node", "repo")
+    placed = repos.join(parts, "repo", "left").select("repo_name", F.coalesce("component", "repo").alias("part"))
+    sizes = placed.groupBy("part").agg(F.min("repo_name").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return placed.join(sizes, "part").select("repo_name", "component", "component_size")
 
 
-def repo_pagerank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 1000) -> DataFrame:
+def repo_pagerank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of repository nodes on the undirected actor-repository graph.
 
     Uniform teleport over all nodes; every node has an edge, so no rank leaks.
     Iterates until the total absolute change of all scores is below
-    ``tolerance``.
+    ``tolerance``; each round shrinks it by the factor ``damping``.
     """
-    edges = human_edges(silver)
-    arcs = (
-        edges.select(F.concat(F.lit("a:"), "actor_login").alias("src"), F.concat(F.lit("r:"), "repo_name").alias("dst"))
-        .unionByName(
-            edges.select(F.concat(F.lit("r:"), "repo_name").alias("src"), F.concat(F.lit("a:"), "actor_login").alias("dst"))
-        )
-    )
+    repos, edges = _numbered(silver)
+    arcs = edges.select(F.col("actor").alias("src"), F.col("repo").alias("dst"))
+    arcs = arcs.unionByName(edges.select(F.col("repo").alias("src"), F.col("actor").alias("dst")))
     degree = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     arcs = arcs.join(degree, "src").checkpoint()
     n = degree.count()
@@ -76,7 +62,8 @@ def repo_pagerank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1
         return silver.sparkSession.createDataFrame([], "repo_name string, score double")
     base = (1.0 - damping) / n
     ranks = degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint()
-    for _ in range(max_iterations):
+    delta = tolerance
+    while delta >= tolerance:
         contrib = (
             arcs.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy("dst")
@@ -93,8 +80,4 @@ def repo_pagerank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1
         )
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
         ranks = new.select("node", "score")
-        if delta < tolerance:
-            return ranks.where(F.col("node").startswith("r:")).select(
-                F.expr("substring(node, 3)").alias("repo_name"), "score"
-            )
-    raise RuntimeError(f"PageRank did not converge within {max_iterations} rounds")
+    return repos.join(ranks.withColumnRenamed("node", "repo"), "repo").select("repo_name", "score")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import events as E
+from eventlake.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -156,34 +157,39 @@ def actor_profile_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> Dat
     return out.select("actor_login", F.col("prediction").alias("cluster"), "events", *cols)
 
 
-def hourly_volume_forecast(spark: SparkSession, silver: DataFrame, horizon: int = 6, days: int = 7) -> DataFrame:
-    """Next ``horizon`` hours of events per category after the last batch hour.
+def hourly_volume_forecast(spark: SparkSession, silver: DataFrame, horizon: int = 6, half_life_days: float = 7.0) -> DataFrame:
+    """Events of every category in each of the ``horizon`` hours after the last batch hour.
 
-    Seasonal average: the forecast for a clock hour is the mean volume of the
-    category at that hour of day over the last ``days`` days of batch hours,
-    scaled by how the last 24 hours compare with that mean.
+    Seasonal average: the mean volume of the category at that hour of day,
+    scaled by how the last 24 hours compare with that mean. All history counts,
+    an hour half as much for every ``half_life_days`` of age. Hours without any
+    row never landed, so they are left out of the means instead of counting as
+    quiet; an hour of day that never landed takes the category's overall mean.
     """
-    hourly = silver.groupBy("event_category", "date", "hour").agg(F.count(F.lit(1)).alias("events"))
-    hourly = hourly.withColumn("batch_hour", E.batch_hour(F.col("date"), F.col("hour")))
-    last = hourly.agg(F.max("batch_hour")).first()[0]
+    hourly = stored(silver.groupBy("event_category", "date", "hour").agg(F.count(F.lit(1)).alias("events")), "hourly-volume")
+    last = hourly.agg(F.max(F.struct("date", "hour"))).first()[0]
     if last is None:
         return spark.createDataFrame([], "event_category string, forecast_hour timestamp_ntz, forecast_events double")
-    lit_last = F.lit(last).cast("timestamp_ntz")
-    window = hourly.where(F.col("batch_hour") > lit_last - F.expr(f"INTERVAL {days} DAYS"))
-    profile = window.groupBy("event_category", "hour").agg((F.sum("events") / F.lit(float(days))).alias("mean_events"))
-    recent = window.where(F.col("batch_hour") > lit_last - F.expr("INTERVAL 24 HOURS")).groupBy("event_category").agg(
-        F.sum("events").alias("recent")
+    end = E.batch_hour(F.lit(last["date"]), F.lit(last["hour"]))
+    age_hours = E.seconds_between(E.batch_hour(F.col("date"), F.col("hour")), end) / 3600.0
+    hourly = hourly.withColumns({"weight": F.pow(F.lit(0.5), age_hours / (24.0 * half_life_days)), "recent": (age_hours < 24).cast("int")})
+
+    landed = hourly.select("date", "hour", "weight", "recent").distinct()
+    slots = landed.groupBy("hour").agg(F.sum("weight").alias("hours"), F.sum("recent").alias("recent_hours"))
+    all_hours = slots.agg(F.sum("hours")).first()[0]
+    profile = hourly.groupBy("event_category", "hour").agg(
+        F.sum(F.col("weight") * F.col("events")).alias("volume"), F.sum(F.col("recent") * F.col("events")).alias("recent_events")
     )
-    level = profile.groupBy("event_category").agg(F.sum("mean_events").alias("typical")).join(recent, "event_category", "left")
-    level = level.select(
-        "event_category",
-        F.when(F.col("typical") > 0, F.coalesce(F.col("recent"), F.lit(0)) / F.col("typical")).otherwise(F.lit(1.0)).alias("scale"),
+    typical = F.sum(F.col("volume") / F.col("hours") * F.col("recent_hours"))
+    level = profile.join(slots, "hour").groupBy("event_category").agg(
+        (F.sum("volume") / all_hours).alias("mean_events"),
+        F.coalesce(F.try_divide(F.sum("recent_events"), typical), F.lit(1.0)).alias("scale"),
     )
-    ahead = spark.range(1, horizon + 1).select(
-        (lit_last + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("forecast_hour")
-    ).withColumn("hour", F.hour("forecast_hour"))
+    ahead = level.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("forecast_hour", end + F.make_dt_interval(hours=F.col("step"))).withColumn("hour", F.hour("forecast_hour"))
+    at_hour = F.try_divide(F.coalesce("volume", F.lit(0.0)), F.col("hours"))
     return (
-        ahead.join(profile, "hour")
-        .join(level, "event_category")
-        .select("event_category", "forecast_hour", (F.col("mean_events") * F.col("scale")).alias("forecast_events"))
+        ahead.join(slots, "hour", "left")
+        .join(profile, ["event_category", "hour"], "left")
+        .select("event_category", "forecast_hour", (F.coalesce(at_hour, "mean_events") * F.col("scale")).alias("forecast_events"))
     )

@@ -1,11 +1,10 @@
 """Keyed tables kept up to date batch by batch.
 
 ``merge_by_id`` keeps one row per event id, the latest delivery winning. The
-table is partitioned by a hash bucket of the id; a merge reads and rewrites
-only the buckets its batch touches (dynamic partition overwrite). Keeping the
-latest copy is order-free, so merging hours one by one in ascending order and
-merging a whole range at once give the same table, and re-merging an hour
-changes nothing.
+table is a log partitioned by batch hour: merging an hour writes that hour's
+rows and nothing else, merging it again replaces them by the same rows, and
+reading keeps the latest row of each id. ``compact_keyed_table`` drops the
+rows that later hours have replaced.
 
 ``upsert_daily_repo_counts`` keeps per-day, per-repository counts partitioned
 by day; processing a day replaces that day's partition only.
@@ -15,54 +14,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlake import schemas
 from eventlake.operators.delivery import latest_by_id
 from eventlake.operators.silver import SILVER_CTE
+from eventlake.session import stored
 
-ID_BUCKETS = 64
-KEYED_SCHEMA = T.StructType(schemas.SILVER.fields + [T.StructField("id_bucket", T.IntegerType())])
 DAILY_REPO_COUNTS = "date string, repo_name string, events bigint, push_count bigint, unique_actors bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest row of every id merged so far, in silver column order."""
+    return latest_by_id(spark.read.schema(schemas.SILVER).parquet(path))
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed silver table, in silver column order."""
-    return spark.read.schema(KEYED_SCHEMA).parquet(path).select(*schemas.SILVER_COLUMNS)
-
-
-def merge_by_id(spark: SparkSession, path: str, batch: DataFrame, buckets: int = ID_BUCKETS) -> None:
-    """Merge silver rows into the keyed table at ``path``; rows with null id are not merged."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    incoming = batch.where(F.col("id").isNotNull()).select(*schemas.SILVER_COLUMNS).withColumn("id_bucket", bucket)
-    if _exists(spark, path):
-        touched = [r["id_bucket"] for r in incoming.select("id_bucket").distinct().collect()]
-        if not touched:
-            return
-        current = (
-            spark.read.schema(KEYED_SCHEMA)
-            .parquet(path)
-            .where(F.col("id_bucket").isin(touched))
-        )
-        rows = current.unionByName(incoming)
-    else:
-        rows = incoming
-    merged = latest_by_id(rows.drop("id_bucket")).withColumn("id_bucket", bucket)
-    # The merged buckets are staged as a checkpoint first: the write replaces
-    # the partitions the merge read from.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_bucket")
-        .parquet(path)
-    )
+def _replace_hours(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(path)
+
+
+def merge_by_id(path: str, batch: DataFrame) -> None:
+    """Merge the silver rows of one whole batch hour into the keyed table at ``path``.
+
+    Rows with null id are not merged.
+    """
+    _replace_hours(latest_by_id(batch), path)
+
+
+def compact_keyed_table(spark: SparkSession, path: str) -> None:
+    """Rewrite the keyed table without replaced rows; reading it gives the same before and after.
+
+    The rows are stored aside first, since the write replaces the files they come from.
+    """
+    _replace_hours(stored(read_keyed_table(spark, path), "compacted"), path)
 
 
 def daily_repo_counts(silver_day: DataFrame) -> DataFrame:

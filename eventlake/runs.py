@@ -405,14 +405,13 @@ def _batch_dates(df: DataFrame) -> list[str]:
 
 
 def silver_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge silver into a table keyed by id one batch date at a time, ascending,
-    then merge the first date again (which changes nothing), and read the table."""
+    """Merge silver into a table keyed by id one batch hour at a time, ascending, and read the table."""
     rows = silver(spark, data_dir)
     path = f"{S.new_workspace(spark, 'keyed')}/silver_by_id"
-    dates = _batch_dates(rows)
-    for d in dates + dates[:1]:
-        U.merge_by_id(spark, path, rows.where(F.col("date") == d))
-    if not dates:
+    hours = sorted((r["date"], r["hour"]) for r in rows.select("date", "hour").distinct().collect())
+    for date, hour in hours:
+        U.merge_by_id(path, rows.where((F.col("date") == date) & (F.col("hour") == hour)))
+    if not hours:
         return spark.createDataFrame([], rows.schema)
     return U.read_keyed_table(spark, path)
 

@@ -60,6 +60,8 @@ def test_stratified_sample_sizes_and_reproducibility(spark):
     b = AP.stratified_event_sample(silver, fractions, seed=5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.exceptAll(silver).count() == 0
+    moved = AP.stratified_event_sample(silver.repartition(5, "repo_name"), fractions, seed=5)
+    assert sorted(map(str, a.collect())) == sorted(map(str, moved.collect()))
     sizes = {r["event_category"]: r["c"] for r in a.groupBy("event_category").agg(F.count(F.lit(1)).alias("c")).collect()}
     totals = {r["event_category"]: r["c"] for r in silver.groupBy("event_category").agg(F.count(F.lit(1)).alias("c")).collect()}
     for cat, n in totals.items():

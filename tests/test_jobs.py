@@ -41,12 +41,23 @@ def test_hour_by_hour_merge_equals_one_merge_and_is_idempotent(spark, workdir):
     silver = _silver(spark, ROWS)
     path = os.path.join(workdir, "keyed")
     for d, h in [("2024-01-01", 1), ("2024-01-01", 2), ("2024-01-02", 0), ("2024-01-01", 2)]:
-        U.merge_by_id(spark, path, silver.where((F.col("date") == d) & (F.col("hour") == h)), buckets=4)
+        U.merge_by_id(path, silver.where((F.col("date") == d) & (F.col("hour") == h)))
     merged = sorted(map(tuple, U.read_keyed_table(spark, path).collect()), key=str)
     expected = sorted(map(tuple, latest_by_id(silver).collect()), key=str)
     assert merged == expected
     assert [r[0] for r in merged] == ["1", "2"]
     assert {r[0]: r[7] for r in merged}["1"] == "2024-01-02"
+    U.compact_keyed_table(spark, path)
+    assert sorted(map(tuple, U.read_keyed_table(spark, path).collect()), key=str) == expected
+
+
+def test_merging_an_hour_leaves_the_files_of_other_hours(spark, workdir):
+    silver = _silver(spark, ROWS)
+    path = os.path.join(workdir, "keyed")
+    U.merge_by_id(path, silver.where("date = '2024-01-01' and hour = 1"))
+    before = set(spark.read.parquet(path).inputFiles())
+    U.merge_by_id(path, silver.where("date = '2024-01-02'"))
+    assert before < set(spark.read.parquet(path).inputFiles())
 
 
 def test_daily_upsert_replaces_one_day(spark, workdir):

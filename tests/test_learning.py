@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from eventlake import runs
@@ -28,10 +30,28 @@ def test_clusters_cover_every_actor(spark):
     assert out.select("cluster").distinct().count() > 1
 
 
-def test_forecast_covers_horizon_per_category(spark):
-    folder = sample_dir("sf0.01")
-    silver = runs.silver(spark, folder)
-    out = ML.hourly_volume_forecast(spark, silver, horizon=6)
-    per_cat = {r["event_category"]: r["n"] for r in out.groupBy("event_category").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert per_cat and all(n <= 6 for n in per_cat.values())
-    assert out.where(F.col("forecast_events") < 0).count() == 0
+def test_forecast_has_every_category_and_hour_in_any_session_zone(spark):
+    silver = runs.silver(spark, sample_dir("sf0.01"))
+    last = silver.agg(F.max(F.struct("date", "hour"))).first()[0]
+    end = datetime.fromisoformat(last["date"]) + timedelta(hours=last["hour"])
+    categories = {r[0] for r in silver.select("event_category").distinct().collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            rows = ML.hourly_volume_forecast(spark, silver, horizon=6).collect()
+            found.append({(r[0], r[1]): round(r[2], 6) for r in rows})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+    assert set(found[0]) == {(c, end + timedelta(hours=h)) for c in categories for h in range(1, 7)}
+    assert min(found[0].values()) >= 0
+
+
+def test_forecast_of_a_steady_history_repeats_it(spark):
+    # Made-up history: two events an hour for ten days, but for one hour that never landed.
+    hours = [datetime(2024, 1, 1) + timedelta(hours=h) for h in range(240) if h != 100]
+    rows = [("code", f"{h:%Y-%m-%d}", h.hour) for h in hours for _ in range(2)]
+    silver = spark.createDataFrame(rows, "event_category string, date string, hour int")
+    assert [round(r[2], 6) for r in ML.hourly_volume_forecast(spark, silver, horizon=30).collect()] == [2.0] * 30
