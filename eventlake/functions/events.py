@@ -82,10 +82,10 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def parse_record(line: Column) -> Column:
+def parse_record(line: Column, schema: str = RECORD_SCHEMA) -> Column:
     """Parse one line, white space around it aside, into an array of the event object and an end mark."""
     trimmed = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
-    return F.from_json(F.concat(F.lit("["), trimmed, F.lit(', {"end of line": true}]')), RECORD_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), trimmed, F.lit(', {"end of line": true}]')), schema, JSON_OPTIONS)
 
 
 def _object_or_null(v: Column, struct_type: str) -> tuple[Column, Column]:

@@ -114,6 +114,25 @@ def task_run_stats(flow_runs: DataFrame) -> DataFrame:
     )
 
 
+def stage_latency(flow_runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """For each landed batch hour, the seconds until each stage first completed.
+
+    A stage that never completed gives null, one that completed before the
+    listed landing a negative value.
+    """
+    files = landed_archives(landed).groupBy("date", "hour").agg(F.min("modified_at").alias("landed_at"))
+    done = (
+        flow_runs.where(F.col("state") == COMPLETED)
+        .groupBy(run_date(flow_runs).alias("date"), "hour")
+        .agg(*[F.min(F.when(F.col("task") == task, F.col("ended_at"))).alias(task) for task in STAGES])
+    )
+    seconds = [
+        ((F.unix_micros(F.col(f"`{task}`")) - F.unix_micros("landed_at")) / 1e6).alias(name)
+        for task, name in zip(STAGES, ("bronze_seconds", "silver_seconds", "gold_seconds"))
+    ]
+    return files.join(done, ["date", "hour"], "left").select("date", "hour", "landed_at", *seconds)
+
+
 def hour_coverage(
     spark: SparkSession, landed: DataFrame, lines: DataFrame, classified: DataFrame, start=None, end=None
 ) -> DataFrame:
@@ -285,3 +304,22 @@ bounds AS (
 ),""" + _HOUR_GRID + """
 SELECT date, hour, file_name, 'https://data.gharchive.org/' || file_name AS url FROM grid
 """
+
+STAGE_LATENCY_SQL = r"""
+WITH files AS (
+  SELECT regexp_extract(path, '([^/]*)$', 1) AS name, min(modified_at) AS landed_at FROM landed_files GROUP BY 1
+),
+landed AS (
+  SELECT substr(name, 1, 10) AS date, CAST(regexp_extract(name, '-(\d+)\.json\.gz$', 1) AS INTEGER) AS hour, landed_at
+  FROM files WHERE regexp_full_match(name, '\d{4}-\d{2}-\d{2}-(\d|1\d|2[0-3])\.json\.gz')
+),
+done AS (
+  SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour, task, min(ended_at) AS ended_at
+  FROM flow_runs WHERE state = 'COMPLETED' GROUP BY ALL
+)
+SELECT date, hour, landed_at,
+       max(epoch_us(ended_at) - epoch_us(landed_at)) FILTER (task = 'ingest-to-bronze') / 1e6 AS bronze_seconds,
+       max(epoch_us(ended_at) - epoch_us(landed_at)) FILTER (task = 'transform-to-silver') / 1e6 AS silver_seconds,
+       max(epoch_us(ended_at) - epoch_us(landed_at)) FILTER (task = 'aggregate-to-gold') / 1e6 AS gold_seconds
+FROM landed LEFT JOIN done USING (date, hour) GROUP BY date, hour, landed_at
+"""

@@ -5,7 +5,7 @@ their own names, and states what the Spark job of that name returns.
 """
 
 from eventlake.plans import jobs, upserts
-from eventlake.operators import activity, bots, bronze, delivery, gold, operations, reports, sequences, silver
+from eventlake.operators import activity, bots, bronze, cohorts, delivery, gold, operations, payloads, reports, sequences, silver
 
 ORACLE_SQL = {
     "bronze_events": bronze.BRONZE_EVENTS_SQL,
@@ -42,6 +42,11 @@ ORACLE_SQL = {
     "dedupe_events": delivery.DEDUPE_EVENTS_SQL,
     "duplicate_event_ids": delivery.DUPLICATE_EVENT_IDS_SQL,
     "event_time_hourly_counts": delivery.EVENT_TIME_HOURLY_COUNTS_SQL,
+    "actor_first_seen": cohorts.ACTOR_FIRST_SEEN_SQL,
+    "actor_retention": cohorts.ACTOR_RETENTION_SQL,
+    "silver_commits": payloads.SILVER_COMMITS_SQL,
+    "pull_request_lifecycle": payloads.PULL_REQUEST_LIFECYCLE_SQL,
+    "stage_latency": operations.STAGE_LATENCY_SQL,
     "task_run_stats": operations.TASK_RUN_STATS_SQL,
     "resume_hours": operations.RESUME_HOURS_SQL,
     "pending_hours": operations.PENDING_HOURS_SQL,

@@ -17,11 +17,13 @@ from eventlake.operators import activity as AC
 from eventlake.operators import approx as AP
 from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
+from eventlake.operators import cohorts as CO
 from eventlake.operators import delivery as DL
 from eventlake.operators import graph as GR
 from eventlake.operators import learning as ML
 from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
+from eventlake.operators import payloads as PL
 from eventlake.operators import reports as R
 from eventlake.operators import sequences as SQ
 from eventlake.plans import jobs as J
@@ -324,6 +326,10 @@ def task_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.task_run_stats(flow_runs(spark, data_dir))
 
 
+def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OP.stage_latency(flow_runs(spark, data_dir), landed_files(spark, data_dir))
+
+
 def resume_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return OP.resume_hours(spark, flow_runs(spark, data_dir), landed_files(spark, data_dir))
 
@@ -385,6 +391,26 @@ def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.type_transitions(DL.dedupe_events(silver(spark, data_dir)))
 
 
+# Cohorts, commits and pull requests
+
+
+def actor_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.actor_first_seen(silver(spark, data_dir))
+
+
+def actor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.actor_retention(silver(spark, data_dir))
+
+
+def silver_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits of all push events, stored as a table and read back."""
+    return S.stored(PL.commits(archive_lines(spark, data_dir)), "commits")
+
+
+def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.pull_request_lifecycle(archive_lines(spark, data_dir))
+
+
 # Automation accounts
 
 
