@@ -37,6 +37,7 @@ from eventlake.llm.packed import (
     same_as_before,
     with_marks,
 )
+from eventlake.llm.tables import annotate
 from eventlake.session import stored
 
 MOST_REGIONS = 2000
@@ -226,7 +227,6 @@ def _answers(rows: pd.DataFrame, part: np.ndarray, chosen: np.ndarray, *columns:
 def cut_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
     """``docs`` with every repeated string of ``length`` bytes cut out of ``text``; characters cut in part go whole."""
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    left = drop_repeated_strings(rows, length, "_row", text).where("n_removed > 0")
-    cleaned = F.translate(F.make_valid_utf8(F.col("data").cast("string")), "�", "")
-    changed = left.select(F.col("doc_id").alias("_row"), cleaned.alias("_left"))
+    left = drop_repeated_strings(rows, length, "_row", text).where("n_removed > 0").withColumnRenamed("doc_id", "_row")
+    changed = annotate(left, "_left string", lambda: lambda texts: {"_left": [t.decode(errors="ignore") for t in texts]}, ["_row"], "data")
     return rows.join(changed, "_row", "left").withColumn(text, F.coalesce("_left", text)).select(*docs.columns)

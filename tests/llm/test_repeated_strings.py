@@ -42,6 +42,16 @@ def test_against_plain_count(spark, documents, monkeypatch, most_regions):
     assert repeated_strings.drop_repeated_strings(documents([])).collect() == []
 
 
+def test_cut_texts_keep_whole_characters(spark, documents):
+    shared = "é" * 20
+    rows = [(1, f"one \ufffd é{shared}"), (2, f"{shared}ü two"), (3, "three \ufffd"), (4, None), (4, "")]
+    # The first byte of ü ends a repeated string (19 times é and that byte), so all of ü goes.
+    got = repeated_strings.cut_repeated_strings(documents(rows), 39).collect()
+    assert sorted((x.doc_id, x.text or "", x.text is None) for x in got) == [
+        (1, "one \ufffd ", False), (2, " two", False), (3, "three \ufffd", False), (4, "", False), (4, "", True)
+    ]
+
+
 def test_long_prefixes():
     r = random.Random(2)
     for _ in range(50):
