@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins and coalesces
 # small shuffle partitions at run time and splits skewed join partitions.
+# Streamed sessions are merged within each task before the exchange, so a busy
+# actor sends its sessions and not its events.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
