@@ -1,32 +1,35 @@
 """Log-probabilities of texts under a bigram model held in a Bloom filter.
 
-The model keeps one- and two-word sequences by the logarithm of their count: a
-sequence seen 2^n times as often as the least frequent ones kept is in the
-filter once for each level up to n, so asking level after level until one is
-missing gives its count back. Kept are sequences with at least one part in
-``MOST_GRAMS`` of all learned tokens. There can't be more than ``MOST_GRAMS``
-of each kind, nor more levels in all, whatever the size of the corpus, which
-bounds the filter that every task gets.
-
-The plain unigram score beside it is exact. Counts of frequent words go to all
-tasks, in the same bounded number; those of rare words are summed by bucket,
-where each document's share of its score is computed too.
+The model keeps every learned one- and two-word sequence by the logarithm of
+its count: a sequence seen 2^n times is in the filter once for each level up to
+n, so asking level after level until one is missing gives its count back. The
+filter grows with the number of different sequences. It is cut into blocks of
+about ``BLOCK_BYTES``; tasks hold one at a time, and every document is looked
+up in each.
+
+The plain unigram score beside it is exact. Counts of words that make up at
+least one part in ``MOST_GRAMS`` of all learned tokens, of which there can't be
+more than ``MOST_GRAMS``, go to all tasks; those of rarer words are summed by
+bucket, where each document's share of its score is computed too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, exchange, joined, own_bucket, pack_documents
+from eventlake.llm.packed import Group, bucket_count, by_bucket, each_group, exchange, joined, own_bucket, pack_documents, with_marks
 from eventlake.session import stored
 
 MOST_GRAMS = 2_000_000
+BLOCK_BYTES = 64_000_000
 BITS_EACH, PROBES = 12, 4
 END = np.uint64(0x5851F42D4C957F2D)
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -60,9 +63,9 @@ def _probes(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> Iterator[n
         yield ((first + np.uint64(i) * step) % np.uint64(sizes)).astype(np.int64)
 
 
-def log_filter(keys: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
-    """A filter with each key at the levels 1 to 1 + log2(count / ``least``)."""
-    levels = 1 + np.floor(np.log2(counts / least)).astype(np.int64)
+def log_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter with each key at the levels 1 to 1 + log2(count)."""
+    levels = 1 + np.floor(np.log2(counts)).astype(np.int64)
     size = 8 * (BITS_EACH * int(levels.sum()) // 8 + 1)
     bits = np.zeros(size, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -71,46 +74,60 @@ def log_filter(keys: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray
     return np.packbits(bits)
 
 
-class Model:
-    """The filters of all buckets, and exact counts of frequent words."""
+class Filters:
+    """The filters of some parts: a bucket's words, or its pairs, whose parts follow those of all words."""
 
-    def __init__(self, alone: list, pairs: list, buckets: int, tokens: int, words: int, least: float):
-        self.buckets, self.tokens, self.words, self.least = buckets, tokens, words, least
-        self.sizes, self.starts = np.full((2, buckets), 8, np.uint64), np.zeros((2, buckets), np.int64)
-        parts, at = [np.zeros(1, np.uint8)], 1
-        for kind, r in [(0, r) for r in alone] + [(1, r) for r in pairs]:
-            self.sizes[kind, r.bucket], self.starts[kind, r.bucket] = 8 * len(r.filter), at
-            parts.append(np.frombuffer(r.filter, np.uint8))
+    def __init__(self, rows: list, buckets: int):
+        self.buckets = buckets
+        self.sizes, self.starts = np.zeros(2 * buckets, np.uint64), np.zeros(2 * buckets, np.int64)
+        held, at = [np.zeros(0, np.uint8)], 0
+        for r in rows:
+            self.sizes[r.part], self.starts[r.part] = 8 * len(r.filter), at
+            held.append(np.frombuffer(r.filter, np.uint8))
             at += len(r.filter)
-        self.bits = np.concatenate(parts)
-        keys = np.concatenate([np.frombuffer(r.keys, np.uint64) for r in alone] + [np.zeros(0, np.uint64)])
-        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in alone] + [np.zeros(0, np.int64)])
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order]
+        self.bits = np.concatenate(held)
 
-    def estimate(self, keys: np.ndarray, pairs: int) -> np.ndarray:
-        """Counts by probing level after level; 0 for what the filter lacks."""
+    def levels(self, keys: np.ndarray, pairs: int) -> np.ndarray:
+        """How many levels hold each key, from the first on; 0 for what the filters lack."""
         keys, back = np.unique(keys, return_inverse=True)
-        bucket = (keys % np.uint64(self.buckets)).astype(np.int64)
-        level, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        part = (keys % np.uint64(self.buckets)).astype(np.int64) + pairs * self.buckets
+        level, alive = np.zeros(len(keys), np.uint32), np.flatnonzero(self.sizes[part])
         while len(alive):
-            own = bucket[alive]
+            own = part[alive]
             held = np.ones(len(alive), bool)
-            for at in _probes(keys[alive], int(level[alive[0]]) + 1, self.sizes[pairs, own]):
-                held &= (self.bits[self.starts[pairs, own] + (at >> 3)] >> (7 - (at & 7)) & 1).astype(bool)
+            for at in _probes(keys[alive], int(level[alive[0]]) + 1, self.sizes[own]):
+                held &= (self.bits[self.starts[own] + (at >> 3)] >> (7 - (at & 7)) & 1).astype(bool)
             alive = alive[held]
             level[alive] += 1
-        # The middle of a level's range; the lowest level of a small corpus is a count of one.
-        middle = self.least * 2.0 ** (level - 1) * np.where((level == 1) & (self.least == 1), 1, np.sqrt(2))
-        return np.where(level > 0, middle, 0.0)[back]
-
-    def log_probabilities(self, keys: np.ndarray, weight: float = 20.0) -> np.ndarray:
-        """Of each token after the one before it: its share there, smoothed with its share of all tokens."""
-        alone = self.estimate(keys, 0)
-        plain = (alone + 0.5) / (self.tokens + 0.5 * (self.words + 1))
-        before = np.concatenate((self.estimate(np.array([END]), 0), alone[:-1]))
-        both = np.minimum(self.estimate(_pairs(keys), 1), before)
-        return np.log10((both + weight * plain) / (before + weight))
+        return level[back]
+
+    def of_tokens(self, keys: np.ndarray) -> np.ndarray:
+        """Each token's level, and above eight bits that of its pair; those of all blocks add up."""
+        return self.levels(keys, 0) + (self.levels(_pairs(keys), 1) << np.uint32(8))
+
+
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that a level stands for; the lowest is a count of one."""
+    return np.where(levels > 1, np.sqrt(2) * 2.0 ** (levels.astype(float) - 1), levels)
+
+
+def log_probabilities(levels: np.ndarray, tokens: int, words: int, weight: float = 20.0) -> np.ndarray:
+    """Of each token after the one before it: its share there, smoothed with its share of all tokens."""
+    alone = counts_at(levels & np.uint32(255))
+    plain = (alone + 0.5) / (tokens + 0.5 * (words + 1))
+    before = np.roll(alone, 1)  # the last token is an end, as is what the first one follows
+    both = np.minimum(counts_at(levels >> np.uint32(8)), before)
+    return np.log10((both + weight * plain) / (before + weight))
+
+
+class Frequent:
+    """Exact counts of frequent words."""
+
+    def __init__(self, rows: list):
+        keys = np.concatenate([np.frombuffer(r.keys, np.uint64) for r in rows] + [np.zeros(0, np.uint64)])
+        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows] + [np.zeros(0, np.int64)])
+        order = np.argsort(keys)
+        self.keys, self.counts = keys[order], counts[order]
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
         """Counts of frequent words, -1 for others."""
@@ -120,6 +137,20 @@ class Model:
         return np.where(self.keys[at] == keys, self.counts[at], -1)
 
 
+def _blocks(filters: DataFrame) -> list[tuple[int, int]]:
+    """The first and last parts of blocks of at most ``BLOCK_BYTES``, or a single part."""
+    out: list[tuple[int, int]] = []
+    room = 0
+    for part, size in sorted(filters.select("part", F.length("filter")).collect()):
+        if out and size <= room:
+            out[-1] = out[-1][0], part
+        else:
+            out.append((part, part))
+            room = BLOCK_BYTES
+        room -= size
+    return out or [(0, 0)]
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -138,7 +169,8 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
     empty table gives no rows.
     """
     packed = pack_documents(docs, doc_id, text, learned)
-    buckets = bucket_count(packed)
+    buckets = bucket_count(packed, 16_000_000)
+    share = docs.sparkSession.sparkContext.broadcast
 
     def counted(grams: np.ndarray) -> Iterator[tuple]:
         found, counts = np.unique(grams, return_counts=True)
@@ -157,37 +189,46 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(joined(rows["keys"], np.uint64)[0], joined(rows["counts"], np.uint32)[0].astype(np.int64))
         kept = counts >= least
-        out = (rows["bucket"].iloc[0], len(keys), log_filter(keys[kept], counts[kept], least).tobytes(), keys[kept].tobytes(), counts[kept].tobytes())
-        return pd.DataFrame([out], columns=["bucket", "different", "filter", "keys", "counts"])
-
-    # At most MOST_GRAMS keys and levels of each kind in all.
-    result = "bucket int, different long, filter binary, keys binary, counts binary"
-    alone = singles.groupBy("bucket").applyInPandas(merged, result).collect()
-    words = sum(r.different for r in alone)
-    share = docs.sparkSession.sparkContext.broadcast
-    frequent = share(Model(alone, [], buckets, tokens, words, least))
+        out = (rows["bucket"].iloc[0], len(keys), log_filter(keys, counts).tobytes(), keys[kept].tobytes(), counts[kept].tobytes())
+        return pd.DataFrame([out], columns=["part", "different", "filter", "keys", "counts"])
 
     def double(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
-        # A pair is at most as frequent as either of its words.
-        common = frequent.value.exact(keys) >= 0
-        return counted(_pairs(keys)[group.flags[texts] & common & np.concatenate(([True], common[:-1]))])
-
-    both = each_group(packed, double, columns).groupBy("bucket").applyInPandas(merged, result).drop("keys", "counts").collect()
-    model = share(Model(alone, both, buckets, tokens, words, least))
+        return counted(_pairs(keys)[group.flags[texts]])
+
+    result = "part int, different long, filter binary, keys binary, counts binary"
+    alone = stored(singles.groupBy("bucket").applyInPandas(merged, result), "word-filters")
+    both = stored(each_group(packed, double, columns).groupBy("bucket").applyInPandas(merged, result).select("part", "filter"), "pair-filters")
+    words = alone.agg(F.sum("different")).first()[0] or 0
+    frequent = share(Frequent(alone.select("keys", "counts").collect()))  # at most MOST_GRAMS in all
+    filters = alone.select("part", "filter").union(both.select(F.col("part") + buckets, "filter"))
+
+    def probed(block: Broadcast) -> Callable[[Group], Iterator[tuple]]:
+        return lambda group: iter([(group.number, block.value.of_tokens(tokens_of(group)[0]).tobytes())])
+
+    *others, last = [filters.where(F.col("part").between(*ends)) for ends in _blocks(filters)]
+    found = []
+    for rows in others:
+        block = share(Filters(rows.collect(), buckets))
+        found.append(stored(each_group(packed, probed(block), "group long, places binary"), "levels"))
+        block.destroy()
+    if found:
+        packed = with_marks(packed, reduce(DataFrame.union, found))
+    block = share(Filters(last.collect(), buckets))
 
     def scored(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
         n = len(group.ids)
-        exact = model.value.exact(keys)
-        frequent = exact >= 0
-        base = np.bincount(texts[frequent], np.log10(exact[frequent] + 0.5), n)
-        known = np.bincount(texts[frequent], minlength=n)
-        scores = np.bincount(texts, model.value.log_probabilities(keys), n)
+        exact = frequent.value.exact(keys)
+        common = exact >= 0
+        base = np.bincount(texts[common], np.log10(exact[common] + 0.5), n)
+        known = np.bincount(texts[common], minlength=n)
+        levels = block.value.of_tokens(keys) + group.marks.reshape(-1, len(keys)).sum(0, dtype=np.uint32)
+        scores = np.bincount(texts, log_probabilities(levels, tokens, words), n)
         ids = np.array([x if x is not None else 0 for x in group.ids], np.int64)
         own = np.rec.fromarrays([ids, [x is None for x in group.ids], np.bincount(texts, minlength=n), scores], names="id,none,tokens,score")
         yield own_bucket(group), group.number, own.tobytes(), np.arange(n, dtype=np.uint32).tobytes(), base.tobytes(), known.astype(np.int64).tobytes()
-        rare, texts = keys[~frequent], texts[~frequent]
+        rare, texts = keys[~common], texts[~common]
         order = np.lexsort((texts, rare))
         rare, texts = rare[order], texts[order]
         first = np.flatnonzero(np.concatenate(([True], (np.diff(rare) != 0) | (np.diff(texts) != 0)))) if len(rare) else order

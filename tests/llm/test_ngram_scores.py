@@ -49,11 +49,26 @@ def test_word_order_matters_on_held_out_texts(spark, documents):
     assert all(found[k - 1000] > found[k] + 20 for k in found if k >= 1000)
 
 
+def test_rare_sequences_count_however_much_is_learned(spark, documents, monkeypatch):
+    rows = [(i, "common words " * 50 + f"rare{i} pair{i}") for i in range(60)] + [(100, "rare7 pair7"), (101, "pair7 rare7"), (102, "new7 word7")]
+    docs = documents(rows).repartition(3).withColumn("learned", F.col("doc_id") < 100)
+
+    def scores():
+        return {x.doc_id: x.score for x in ngram_scores.score_texts(docs, "learned").collect()}
+
+    whole = scores()
+    assert whole[100] > whole[101] > whole[102]
+    monkeypatch.setattr(ngram_scores, "MOST_GRAMS", 40)
+    assert scores() == pytest.approx(whole)
+    monkeypatch.setattr(ngram_scores, "BLOCK_BYTES", 150, raising=False)
+    assert scores() == pytest.approx(whole)
+
+
 def test_filter_gives_counts_back():
     r = np.random.default_rng(1)
     keys, counts = r.integers(0, 1 << 63, 5000, np.uint64), r.integers(1, 3000, 5000)
-    row = type("Row", (), {"bucket": 0, "filter": ngram_scores.log_filter(keys, counts, 1.0).tobytes(), "keys": b"", "counts": b""})
-    model = ngram_scores.Model([row], [], 1, 10, 10, 1.0)
-    ratio = model.estimate(keys, 0) / counts
+    row = type("Row", (), {"part": 0, "filter": ngram_scores.log_filter(keys, counts).tobytes()})
+    filters = ngram_scores.Filters([row], 1)
+    ratio = ngram_scores.counts_at(filters.levels(keys, 0)) / counts
     assert (ratio > 0.7).all() and (ratio < 1.5).mean() > 0.97
-    assert (model.estimate(r.integers(0, 1 << 63, 5000, np.uint64), 0) > 0).mean() < 0.03
+    assert (filters.levels(r.integers(0, 1 << 63, 5000, np.uint64), 0) > 0).mean() < 0.03
