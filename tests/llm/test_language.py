@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from eventlake.llm import jobs, language
@@ -31,6 +33,16 @@ def test_odd_texts(spark, documents):
     assert all(0 <= r.score <= 1 for r in language.identify(docs, samples).collect())
 
 
+def test_unlearned_languages_are_rejected(spark, documents):
+    r = random.Random(1)
+    # Made-up texts: random letters, and Finnish words in random order.
+    finnish = "talo on suuri ja vanha mutta ihmiset asuvat siellä edelleen koska kaupunki kasvaa nopeasti eikä uusia asuntoja rakenneta".split()
+    rows = [(i, " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(200))) for i in range(50)]
+    rows += [(i, " ".join(r.choices(finnish, k=200))) for i in range(50)]
+    samples = language.language_samples(table(spark, sample_dir("sf0.01"), "documents"))
+    assert language.identify(documents(rows), samples).where("rejected").count() >= 95
+
+
 def test_nothing_to_learn_from(spark, documents):
     assert language.language_samples(documents([])) == {}
     assert language.identify(documents([]), {}).collect() == []
