@@ -38,15 +38,17 @@ def language_samples(
     """For each language, the starts of about ``texts`` of its texts, joined.
 
     The sample is bounded: about ``texts`` * ``chars`` characters a language,
-    taken by a hash of the text, so that any partitioning gives the same.
+    taken by a hash of the start, so that any partitioning gives the same.
+    Copies count once, and every labelled language has at least one text.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0))
-    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
+    starts = rows.select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("text")).withColumn("key", F.xxhash64("text"))
+    place = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
+    counts = {r[0]: r[1:] for r in starts.groupBy("lang").agg(F.countDistinct("key"), F.min(place)).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts / n))])
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30) < F.element_at(share, F.col(lang))
-    picked = rows.where(drawn).select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("text")).distinct()
+    share = F.create_map(*[F.lit(x) for k, (n, first) in counts.items() for x in (k, max(first, min(1.0, texts / n)))])
+    picked = starts.where(place <= F.element_at(share, F.col("lang"))).select("lang", "text").distinct()
     sample: dict[str, list[str]] = {k: [] for k in counts}
     for r in picked.collect():
         sample[r["lang"]].append(r["text"])

@@ -43,6 +43,14 @@ def test_unlearned_languages_are_rejected(spark, documents):
     assert language.identify(documents(rows), samples).where("rejected").count() >= 95
 
 
+def test_copies_do_not_crowd_out_a_language(spark, documents):
+    rows = [(i, "dieselbe notiz steht hier immer wieder", "de") for i in range(20000)]
+    rows += [(i, f"der hund nummer{i} und die katze", "de") for i in range(30)] + [(1, "the cat and the dog", "en")]
+    samples = language.language_samples(documents(rows))
+    assert samples["de"].count(b"hund") == 30 and b"notiz" in samples["de"]
+    assert set(language.language_samples(documents(rows), texts=0)) == {"de", "en"}
+
+
 def test_nothing_to_learn_from(spark, documents):
     assert language.language_samples(documents([])) == {}
     assert language.identify(documents([]), {}).collect() == []
