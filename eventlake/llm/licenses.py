@@ -3,7 +3,9 @@
 Words that are unique both in a stretch of the document and in the template
 anchor the alignment: the longest increasing run of them is kept, and the gaps
 between its anchors are aligned in the same way. The share of the template's
-words that align is its coverage.
+words that align is its coverage. Numbers and other words that tell a licence
+from its relatives must align whatever the coverage, and no others may stand
+between the aligned words.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from eventlake.llm.contamination import words_of
-from eventlake.llm.license_texts import NOTICES
+from eventlake.llm.license_texts import NOTICES, TELLING
 from eventlake.llm.tables import annotate
 
 Pair = tuple[int, int]
@@ -72,7 +74,8 @@ class Scanner:
         found = []
         for name, template in self.templates:
             distinct = set(template)
-            if len(distinct & present) < self.min_coverage * len(distinct):
+            telling = {n for n, w in enumerate(template) if w in TELLING or w.isdigit()}
+            if len(distinct & present) < self.min_coverage * len(distinct) or any(template[n] not in present for n in telling):
                 continue
             counts = Counter(w for w in words if w in distinct)
             # A notice has all but a few of its words, so it has one of the rarest ones that could not all be missing.
@@ -84,9 +87,9 @@ class Scanner:
                     continue
                 start = max(0, at - reach)
                 pairs = align(words[start : at + reach], template)
-                if len(pairs) >= self.min_coverage * len(template):
+                if len(pairs) >= self.min_coverage * len(template) and telling <= {k for _, k in pairs}:
                     first, done = start + pairs[0][0], start + pairs[-1][0] + 1
-                    if done - first <= reach:
+                    if done - first <= reach and TELLING.intersection(words[first:done]) <= distinct:
                         found.append((len(pairs), name, len(pairs) / len(template), first, done))
         out: list[dict] = []
         for _, name, coverage, first, end in sorted(found, key=lambda x: (-x[0], -x[2], x[1:])):

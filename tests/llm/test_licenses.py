@@ -21,3 +21,13 @@ def test_notices(spark, documents):
     found = {r.doc_id: [m.license for m in r.licenses] for r in scan_licenses(documents(rows)).collect()}
     assert found == {1: ["MIT"], 2: ["MIT"], 3: ["Apache-2.0", "MIT", "MIT"], 4: [], 5: [], 6: [], None: ["CC-BY-NC-4.0"], 7: []}
     assert scan_licenses(documents([])).collect() == []
+
+
+def test_relatives_are_told_apart(spark, documents):
+    gnu, bsd = "This work is licensed under the GNU", NOTICES["BSD-3-Clause"][0]
+    cases = {f"{gnu} General Public License, version 2.": "GPL-2.0", f"{gnu} Lesser General Public License, version 3.": "LGPL-3.0"}
+    cases |= {"Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under the Apache License, Version 1.0.": "Apache-1.0"}
+    cases |= {bsd: "BSD-3-Clause", bsd[: bsd.index(" Neither")]: "BSD-2-Clause", f"{gnu} General Public License, version 7.": None}
+    cases |= {text: name for name, texts in NOTICES.items() for text in texts}
+    found = {r.text: [m.license for m in r.licenses] for r in scan_licenses(documents(list(enumerate(cases)))).collect()}
+    assert found == {text: [name] if name else [] for text, name in cases.items()}
