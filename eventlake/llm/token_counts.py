@@ -1,14 +1,11 @@
 """Exact token counts of whole texts, also of documents too long to encode at once.
 
-A huge document is encoded in overlapping chunks. A chunk may begin inside a
-word, so its first tokens can be wrong; they are dropped. The two encodings
-are spliced at the first place in the overlap where both have a boundary from
-a mark to white space. Byte-level tokenizers cut there whatever stands before,
-so the count after it holds for the whole text. When the overlap has no such
-place, it is doubled.
-
-Between such boundaries lie units (white space and the word after it) that are
-encoded alone; the count of a unit is remembered for the texts that follow.
+A text is cut into units, white space and the word after it. Each is encoded
+alone, since byte-level tokenizers cut there whatever stands before, and its
+count is remembered for the texts that follow. A huge document is cut into
+units in overlapping chunks, so that only one chunk's units are held at a time.
+Neighbouring chunks meet at a place where both have a cut from a mark to white
+space; when the overlap has no such place, it is doubled.
 """
 
 from __future__ import annotations
