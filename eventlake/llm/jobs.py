@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import contamination, embedding_groups, language, licenses, ngram_scores, packing, repeated_strings, repeated_windows, simhash, token_counts
+from eventlake.llm import contamination, embedding_groups, language, licenses, ngram_scores, packing, pieces, repeated_strings, repeated_windows, simhash, token_counts
 from eventlake.llm.tables import table
 
 
@@ -86,3 +86,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = ngram_scores.score_texts(docs.withColumn("learned", ~held_out), "learned")
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return found.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of sentencepiece ids, and digests of the ids and of the text they decode to."""
+    model = packing.default_tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(table(spark, folder, "documents"), model, keep=["doc_id"])
+    found = pieces.decode_ids(encoded, model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "agreed",
+    )
