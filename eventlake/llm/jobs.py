@@ -99,5 +99,4 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        "agreed",
     )

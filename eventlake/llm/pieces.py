@@ -7,20 +7,23 @@ join the agenda, until none is left. Characters without a piece become one
 piece for each of their UTF-8 bytes.
 
 No piece reaches from one word into the next, so each different word goes
-through the agenda once and is remembered. Every Arrow batch is then compared
-with the ids that the sentencepiece library gives.
+through the agenda once and is remembered. The new words of every Arrow batch
+are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from eventlake.llm.tables import annotate
@@ -28,8 +31,9 @@ from eventlake.llm.tables import annotate
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 # A worker forgets its words when it knows this many, which bounds its memory.
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 LONGEST_WORD = 64
+ROWS = 500  # decoded at a time
 
 
 class Pieces(dict):
@@ -42,71 +46,109 @@ class Pieces(dict):
         text = [self.library.id_to_piece(i) for i in every]
         special = [self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i) for i in every]
         self.ids = {p: i for i, p in enumerate(text) if not special[i]}
-        self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
+        scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
+        best_first = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.rank = {p: best_first[score] for p, score in scores.items()}
         self.bytes = {i: int(p[3:5], 16) for i, p in enumerate(text) if self.library.is_byte(i)}
         self.of_byte = {b: i for i, b in self.bytes.items()}
         if len(self.of_byte) != 256 or any(not WORD.fullmatch(p) for p in self.ids):
             raise ValueError(f"{path}: needs a piece for every byte, and no piece that reaches into a next word")
         self.surface = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(text)]
+        for i, b in self.bytes.items():
+            if b < 128:  # a character by itself
+                self.surface[i] = bytes([b])
         self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
         unknown = self.library.unk_id()
         self.surface[unknown] = self.library.decode([unknown]).encode()
+        self.plain = np.array([len(x) > 0 for x in self.surface])
+        self.begins_spaced = np.array([i in self.spaced for i in every])
+        self.text_of = pa.array(self.surface, pa.binary())
+        self.line_break = self.library.encode("\n")
+        self.corrected = 0
 
     def merge(self, word: str) -> list[str]:
         """The symbols of ``word`` when no two neighbours join to a piece any more."""
-        symbols, scores = list(word), self.scores
-        end = len(symbols)
-        after, before = list(range(1, end + 1)), list(range(-1, end))
-        pairs = ((a + b, i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])))
-        agenda = [(-scores[pair], i, pair) for pair, i in pairs if pair in scores]
+        rank, symbols, end = self.rank.get, list(word), len(word)
+        # A pair's number orders it by score, then by place.
+        agenda = [r * end + i for i in range(end - 1) if (r := rank(word[i : i + 2])) is not None]
         heapify(agenda)
+        after, before = list(range(1, end + 1)), list(range(-1, end))
         while agenda:
-            _, left, pair = heappop(agenda)
+            score, left = divmod(heappop(agenda), end)
             right = after[left]
-            if right == end or not symbols[left] or symbols[left] + symbols[right] != pair:
+            if right == end or not symbols[left] or rank(pair := symbols[left] + symbols[right]) != score:
                 continue  # one of the two has been joined to another since
             symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            before[after[left]] = left
-            for i in (before[left], left):
-                if i >= 0 and after[i] < end and (pair := symbols[i] + symbols[after[i]]) in scores:
-                    heappush(agenda, (-scores[pair], i, pair))
+            after[left] = right = after[right]
+            before[right] = left
+            if right < end and (r := rank(pair + symbols[right])) is not None:
+                heappush(agenda, r * end + left)
+            if left and (r := rank(symbols[before[left]] + pair)) is not None:
+                heappush(agenda, r * end + before[left])
         return [s for s in symbols if s]
 
-    def __missing__(self, word: str) -> bytes:
+    def _ids(self, word: str) -> list[int]:
         ids: list[int] = []
         for symbol in self.merge(word):
             found = self.ids.get(symbol)
             ids += [self.of_byte[b] for b in symbol.encode()] if found is None else [found]
-        out = np.array(ids, np.int32).tobytes()
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
-                self.clear()
-            self[word] = out
-        return out
-
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space that encoding puts in front."""
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of ``words``; where the library gives other ids, those, and counts it in ``corrected``."""
+        # The library puts a space in front. A word that lacks one follows a line break, and is checked after one.
+        follows = [word[0] != SPACE for word in words]
+        expected = self.library.encode([f"\n{w}" if f else w[1:] or " " for f, w in zip(follows, words)], num_threads=1)
+        for word, after_break, theirs in zip(words, follows, expected):
+            ours = self._ids(word)
+            if after_break:
+                theirs = theirs[len(self.line_break) :]
+            elif word == SPACE:
+                theirs = ours
+            if ours != theirs:
+                self.corrected += 1
+            self[word] = array("i", theirs).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end."""
+        words = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        different = set().union(*words)
+        if len(self) + len(different) > MOST_WORDS:
+            self.clear()
+        new = [w for w in different if w not in self]
+        self._learn(new)
+        ids = [np.frombuffer(b"".join(map(self.__getitem__, own)), np.int32) for own in words]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self[word]
+        return ids
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ``ids``, without the space that encoding puts in front."""
+        bounds, flat = ids.offsets.to_numpy() - ids.offsets[0].as_py(), ids.flatten()
+        numbers = flat.to_numpy()
+        surface = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.text_of.take(flat))
+        texts = pa.compute.binary_join(surface, b"").to_pylist()
+        odd = np.append(0, np.cumsum(~self.plain[numbers]))[bounds]
+        for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+            if odd[i] < odd[i + 1]:
+                texts[i] = self._decode_bytes(numbers[a:b].tolist())
+            elif a < b and self.begins_spaced[numbers[a]]:
+                texts[i] = texts[i][1:]
+        return pa.array(texts, pa.binary()).cast(pa.string())
+
+    def _decode_bytes(self, ids: list[int]) -> bytes:
+        """The same for ids of which some are parts of characters, or have no text."""
         parts, run = [], bytearray()
-        if self.bytes.keys().isdisjoint(ids):
-            parts = list(map(self.surface.__getitem__, ids))
-        else:
-            for i in ids:
-                if i in self.bytes:
-                    run.append(self.bytes[i])
-                    continue
+        for i in ids:
+            if i in self.bytes:
+                run.append(self.bytes[i])
+            else:
                 parts += [_characters(run), self.surface[i]]
                 run.clear()
-            parts.append(_characters(run))
-        text = b"".join(parts)
+        text = b"".join([*parts, _characters(run)])
         first = next((i for i in ids if self.surface[i] or i in self.bytes), None)
-        return text[first in self.spaced :].decode()
+        return text[first in self.spaced :]
 
 
 def _characters(data: bytearray) -> bytes:
@@ -124,26 +166,18 @@ def pieces(path: str) -> Pieces:
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``ids array<int>``, the text's ids without begin or end, and ``agreed``.
+    """``docs`` with ``ids array<int>``, the text's ids without begin or end.
 
-    ``agreed`` tells whether the agenda gave the ids that the library gives; if
-    it ever did not, ``ids`` are the library's. Null and empty texts have no
-    ids, texts of any length are encoded whole, repeated rows stay, an empty
-    table gives no rows. Columns of ``docs`` named as the added ones give way.
+    Null and empty texts have no ids, texts of any length are encoded whole,
+    repeated rows stay, an empty table gives no rows. A column of ``docs``
+    named ``ids`` gives way.
     """
 
     def start():
         vocabulary = pieces(model)
+        return lambda data: {"ids": vocabulary.encode([x.decode() for x in data])}
 
-        def encode(data: list[bytes]) -> dict[str, list]:
-            texts = [x.decode() for x in data]
-            ids = [vocabulary.encode(x).tolist() for x in texts]
-            expected = vocabulary.library.encode(texts, num_threads=1)
-            return {"ids": expected, "agreed": [a == b for a, b in zip(ids, expected)]}
-
-        return encode
-
-    return annotate(docs, "ids array<int>, agreed boolean", start, docs.columns if keep is None else keep, text)
+    return annotate(docs, "ids array<int>", start, docs.columns if keep is None else keep, text)
 
 
 def decode_ids(rows: DataFrame, model: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -152,13 +186,15 @@ def decode_ids(rows: DataFrame, model: str, ids: str = "ids", decoded: str = "de
     Byte pieces that form no character give the replacement character. A
     column of ``rows`` named ``decoded`` gives way.
     """
-    kept = rows.drop(decoded)
+    kept = rows.drop(decoded).withColumn(ids, F.coalesce(ids, F.array().cast("array<int>")))
     at = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
         for batch in batches:
-            texts = [vocabulary.decode(x or []) for x in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
+            for first in range(0, len(batch), ROWS):
+                part = batch.slice(first, ROWS)
+                columns = [*part.columns, vocabulary.decode(part.column(at))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, decoded])
 
-    return kept.mapInArrow(run, kept.withColumn(decoded, kept[ids].cast("string")).schema)
+    return kept.mapInArrow(run, kept.withColumn(decoded, F.lit("")).schema)

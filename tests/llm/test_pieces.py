@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -17,13 +18,13 @@ PARTS = [" ", "  ", "\n", "\t", "a", "the", "▁", "▁▁▁", "<s>", "<0x0A>",
 
 def test_ids_and_texts_equal_the_library():
     r = random.Random(1)
-    ours, library = pieces.pieces(MODEL), SentencePieceProcessor(model_file=MODEL)
-    for _ in range(5000):
-        text = "".join(r.choice(PARTS) for _ in range(r.randrange(14)))
-        ids = ours.encode(text).tolist()
-        assert ids == library.encode(text)
-        for some in (ids, [r.randrange(300) if r.random() < 0.6 else r.randrange(32000) for _ in range(r.randrange(9))]):
-            assert ours.decode(some) == library.decode(some)
+    ours, library = pieces.Pieces(MODEL), SentencePieceProcessor(model_file=MODEL)
+    texts = ["".join(r.choice(PARTS) for _ in range(r.randrange(14))) for _ in range(5000)]
+    texts += ["".join(chr(r.randrange(0xE000, 0x110000) if r.random() < 0.2 else r.randrange(0xD800)) for _ in range(9)) for _ in range(5000)]
+    ids = [x.tolist() for x in ours.encode(texts)]
+    assert ids == library.encode(texts) and ours.corrected == 0
+    ids += [[r.randrange(300) if r.random() < 0.6 else r.randrange(32000) for _ in range(r.randrange(9))] for _ in range(5000)]
+    assert ours.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == library.decode(ids)
 
 
 def test_documents(spark, documents):
@@ -32,7 +33,7 @@ def test_documents(spark, documents):
     clashing = docs.withColumn("ids", F.lit("own")).withColumn("decoded", F.lit(1))
     found = pieces.decode_ids(pieces.encode_texts(clashing, MODEL), MODEL).collect()
     library = SentencePieceProcessor(model_file=MODEL)
-    assert len(found) == len(texts) + 1 and all(r.agreed for r in found)
+    assert len(found) == len(texts) + 1
     for r in found:
         text = "odd row" if r.doc_id is None else texts[r.doc_id] or ""
         assert r.ids == library.encode(text) and r.decoded == text and r.lang is None
