@@ -91,8 +91,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of sentencepiece ids, and digests of the ids and of the text they decode to."""
     model = packing.default_tokenizer("piece_bpe_32k.model")
-    encoded = pieces.encode_texts(table(spark, folder, "documents"), model, keep=["doc_id"])
-    found = pieces.decode_ids(encoded, model)
+    found = pieces.encode_texts(table(spark, folder, "documents"), model, keep=["doc_id"], decode=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select(
         "doc_id",

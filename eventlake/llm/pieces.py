@@ -31,7 +31,7 @@ from eventlake.llm.tables import annotate
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 # A worker forgets its words when it knows this many, which bounds its memory.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 700_000
 LONGEST_WORD = 64
 ROWS = 500  # decoded at a time
 
@@ -165,19 +165,27 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids array<int>``, the text's ids without begin or end.
 
-    Null and empty texts have no ids, texts of any length are encoded whole,
-    repeated rows stay, an empty table gives no rows. A column of ``docs``
-    named ``ids`` gives way.
+    With ``decode`` also ``decoded``, the text that the ids give back. Null and
+    empty texts have no ids, texts of any length are encoded whole, repeated
+    rows stay, an empty table gives no rows. Columns of ``docs`` named as the
+    added ones give way.
     """
 
     def start():
         vocabulary = pieces(model)
-        return lambda data: {"ids": vocabulary.encode([x.decode() for x in data])}
 
-    return annotate(docs, "ids array<int>", start, docs.columns if keep is None else keep, text)
+        def encode(data: list[bytes]) -> dict[str, list]:
+            ids = vocabulary.encode([x.decode() for x in data])
+            if not decode:
+                return {"ids": ids}
+            return {"ids": ids, "decoded": vocabulary.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()}
+
+        return encode
+
+    return annotate(docs, "ids array<int>" + ", decoded string" * decode, start, docs.columns if keep is None else keep, text)
 
 
 def decode_ids(rows: DataFrame, model: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
