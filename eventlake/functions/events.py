@@ -107,12 +107,16 @@ def classify_record(parsed: Column, line: Column) -> dict[str, Column]:
     is_object = F.coalesce((F.size(parsed) == 2) & rec.isNotNull() & F.get(parsed, 1)["end of line"], F.lit(False))
 
     id_type = F.schema_of_variant(rec["id"])
-    # A whole decimal type holds both integers beyond 64 bits and literals such
-    # as 1.0; only for those rare ids is the literal's text looked at.
+    # Integers beyond 64 bits share their types with numbers such as 1.0; only
+    # for those rare ids is the line parsed again, for the number as text.
+    other_number = id_type.rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    id_text = F.when(other_number, F.from_json(line, "id string", JSON_OPTIONS)["id"]).otherwise(
+        F.variant_get(rec["id"], "$", "string")
+    )
     id_ok = (
         rec["id"].isNull()
         | id_type.isin("VOID", "STRING", *_INTEGER_VARIANT_TYPES)
-        | (id_type.rlike(r"^DECIMAL\(\d+,0\)$") & ~F.get_json_object(line, "$.id").contains("."))
+        | (other_number & id_text.rlike(r"^-?\d+\z"))
     )
     actor, actor_ok = _object_or_null(rec["actor"], "struct<login string>")
     repo, repo_ok = _object_or_null(rec["repo"], "struct<name string>")
@@ -131,7 +135,7 @@ def classify_record(parsed: Column, line: Column) -> dict[str, Column]:
 
     valid = is_object & F.coalesce(id_ok & actor_ok & repo_ok & org_ok & public_ok & ts_ok, F.lit(False))
     return {
-        "id": F.variant_get(rec["id"], "$", "string"),
+        "id": id_text,
         "type": rec["type"],
         "actor_login": actor["login"],
         "repo_name": repo["name"],

@@ -82,7 +82,7 @@ def bot_classifier(silver: DataFrame, labels: DataFrame, threshold: float = 0.5)
     standardised features is fitted on the rest. Metrics are precision and
     recall of ``is_bot`` on the held-out actors.
     """
-    feats = actor_features(silver)
+    feats = stored(actor_features(silver), "actor-features")
     lab = labels.groupBy("login").agg(F.max("is_bot").alias("is_bot"), F.min("actor_id").alias("actor_id"))
     labelled = feats.join(lab.withColumnRenamed("login", "actor_login"), "actor_login").withColumn(
         "label", F.col("is_bot").cast("double")
@@ -96,10 +96,14 @@ def bot_classifier(silver: DataFrame, labels: DataFrame, threshold: float = 0.5)
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
-    scaler, lr = model.stages[1], model.stages[2]
-    mean, std = scaler.mean.toArray(), scaler.std.toArray()
-    weights, intercept = lr.coefficients.toArray(), lr.intercept
+    if train.isEmpty():  # nothing to learn from: every actor scores one half
+        mean = std = weights = [0.0] * len(FEATURES)
+        intercept = 0.0
+    else:
+        model = pipeline.fit(train)
+        scaler, lr = model.stages[1], model.stages[2]
+        mean, std = scaler.mean.toArray(), scaler.std.toArray()
+        weights, intercept = lr.coefficients.toArray(), lr.intercept
     # Scoring is the fitted logistic function written as column arithmetic, so
     # it runs in generated code with no vector conversion per row.
     margin = F.lit(float(intercept))
@@ -152,8 +156,9 @@ def actor_profile_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> Dat
     pipeline = Pipeline(
         stages=[VectorAssembler(inputCols=cols, outputCol="features"), KMeans(k=k, seed=seed, featuresCol="features")]
     )
-    model = pipeline.fit(feats)
-    out = model.transform(feats)
+    if feats.isEmpty():
+        return feats.select("actor_login", F.lit(0).alias("cluster"), "events", *cols)
+    out = pipeline.fit(feats).transform(feats)
     return out.select("actor_login", F.col("prediction").alias("cluster"), "events", *cols)
 
 

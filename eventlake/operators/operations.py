@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import events as E
 from eventlake.operators.bronze import BAD_TIMESTAMP, BLANK, CLASSIFIED_CTE, MALFORMED
-from eventlake.sources.archive import hour_manifest, landed_archives
+from eventlake.sources.archive import hour_manifest, landed_archives, select_hours
 
 STAGES = ["ingest-to-bronze", "transform-to-silver", "aggregate-to-gold"]
 COMPLETED = "COMPLETED"
@@ -192,6 +192,14 @@ def archive_quality_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def stale_hours(landed: DataFrame, flow_runs: DataFrame, start, end) -> DataFrame:
+    """Hours of [start, end] whose latest canonical file landed after their latest completed ingest began."""
+    files = select_hours(landed_archives(landed), start, end).groupBy("date", "hour").agg(F.max("modified_at").alias("landed_at"))
+    ingests = flow_runs.where((F.col("task") == STAGES[0]) & (F.col("state") == COMPLETED))
+    ingested = ingests.groupBy(run_date(flow_runs).alias("date"), "hour").agg(F.max("started_at").alias("ingested_at"))
+    return files.join(ingested, ["date", "hour"]).where("landed_at > ingested_at")
+
+
 # Reference SQL (DuckDB).
 TASK_RUN_STATS_SQL = """
 WITH r AS (SELECT *, epoch(ended_at) - epoch(started_at) AS seconds FROM flow_runs)

@@ -5,7 +5,7 @@ A narrow transform: one filter and one projection, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake import schemas
@@ -15,6 +15,24 @@ from eventlake.operators.bronze import CLASSIFIED_CTE
 REQUIRED = ["actor_login", "repo_name", "type"]
 
 
+def has_required() -> Column:
+    """Whether a bronze row is a silver row."""
+    return F.col("actor_login").isNotNull() & F.col("repo_name").isNotNull() & F.col("type").isNotNull()
+
+
+def derived_columns() -> list[Column]:
+    """The columns that silver adds to bronze, in their order."""
+    repo, ts = F.col("repo_name"), F.col("created_at")
+    return [
+        E.repo_owner(repo).alias("repo_owner"),
+        E.repo_short_name(repo).alias("repo_short_name"),
+        F.hour(ts).alias("hour_of_day"),
+        E.day_of_week(ts).alias("day_of_week"),
+        E.event_category(F.col("type")).alias("event_category"),
+        F.col("org").isNotNull().alias("is_org_event"),
+    ]
+
+
 def silver_events(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep rows with actor, repo and type, then add the derived columns.
 
@@ -22,21 +40,7 @@ def silver_events(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     features come from ``created_at`` as written, never shifted by a zone.
     Columns named in ``keep`` are carried through after the silver columns.
     """
-    repo = F.col("repo_name")
-    ts = F.col("created_at")
-    return (
-        bronze.dropna(subset=REQUIRED)
-        .select(
-            *schemas.BRONZE_COLUMNS,
-            E.repo_owner(repo).alias("repo_owner"),
-            E.repo_short_name(repo).alias("repo_short_name"),
-            F.hour(ts).alias("hour_of_day"),
-            E.day_of_week(ts).alias("day_of_week"),
-            E.event_category(F.col("type")).alias("event_category"),
-            F.col("org").isNotNull().alias("is_org_event"),
-            *keep,
-        )
-    )
+    return bronze.dropna(subset=REQUIRED).select(*schemas.BRONZE_COLUMNS, *derived_columns(), *keep)
 
 
 # Reference SQL (DuckDB) for silver rows, built on the bronze classification.

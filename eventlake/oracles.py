@@ -66,6 +66,7 @@ ORACLE_SQL = {
     "silver_upsert_by_id": delivery.SILVER_UPSERT_BY_ID_SQL,
     "daily_repo_counts_upsert": upserts.DAILY_REPO_COUNTS_UPSERT_SQL,
     "backfill_range": jobs.BACKFILL_RANGE_SQL,
+    "refresh_stale_hours": jobs.REFRESH_STALE_HOURS_SQL,
     "hour_manifest": operations.HOUR_MANIFEST_SQL,
     "gold_tables": jobs.GOLD_TABLES_SQL,
     "publish_gold": jobs.PUBLISH_GOLD_SQL,

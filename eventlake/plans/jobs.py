@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
-from eventlake.functions.hours import hours_between
+from eventlake.functions.hours import hours_between, to_hour
 from eventlake.operators import gold as G
-from eventlake.operators.bronze import CLASSIFIED_CTE, bronze_rows, classify_lines, quarantine_rows
+from eventlake.operators.bronze import CLASSIFIED_CTE, classify_lines
 from eventlake.operators.reports import GOLD_CTE
-from eventlake.operators.silver import silver_events
+from eventlake.operators.silver import SILVER_CTE, silver_events
 from eventlake.plans import layers as L
-from eventlake.sources.archive import select_hours
+from eventlake.session import stored
+from eventlake.sources.archive import landed_archives, select_hours
 
 log = logging.getLogger(__name__)
 
@@ -50,28 +50,22 @@ def resolve_range(lines: DataFrame, start=None, end=None):
 def run_bronze(lines: DataFrame, root: str, start, end, hours=None) -> int:
     """Parse the lines of [start, end] into bronze and quarantine, replacing those hours.
 
-    ``hours`` narrows the run to a subset of the range's batch hours. The parse
-    runs once: its compact result (the raw line is kept only for rejected
-    lines) is persisted and feeds both writes.
+    ``hours`` narrows the run to a subset of the range's batch hours. One parse
+    feeds one write.
     """
     hours = hours if hours is not None else hours_between(start, end)
     selected = select_hours(lines, min(hours), max(hours)).where(L.hour_filter(hours))
-    classified = classify_lines(selected).withColumn(
-        "line", F.when(F.col("reason").isNotNull(), F.col("line"))
-    )
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        L.write_hours(bronze_rows(classified), root, L.BRONZE, hours)
-        L.write_hours(quarantine_rows(classified), root, L.QUARANTINE, hours)
-    finally:
-        classified.unpersist()
+    L.write_ingested(classify_lines(selected), root, hours)
     return _stored_rows(lines.sparkSession, root, L.BRONZE, hours)
 
 
 def run_silver(spark: SparkSession, root: str, start, end, hours=None) -> int:
     """Clean bronze of [start, end] into silver, replacing those hours."""
     hours = hours if hours is not None else hours_between(start, end)
-    bronze = L.read_layer(spark, root, L.BRONZE).where(L.hour_filter(hours))
+    if L.layer_exists(spark, root, L.BRONZE):
+        bronze = L.read_layer(spark, root, L.BRONZE).where(L.hour_filter(hours))
+    else:  # no line of any run was an event
+        bronze = spark.createDataFrame([], schemas.BRONZE)
     L.write_hours(silver_events(bronze), root, L.SILVER, hours)
     return _stored_rows(spark, root, L.SILVER, hours)
 
@@ -81,11 +75,17 @@ def run_gold(spark: SparkSession, root: str, start, end) -> DataFrame:
 
     Returns ``table_name, row_count`` of what was written.
     """
-    silver = L.read_layer(spark, root, L.SILVER, start, end)
+    silver = stored_silver(spark, root, start, end)
     L.write_gold(G.gold_tables(silver), root)
     return gold_row_counts(spark, root)
 
 
+def stored_silver(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    if not L.layer_exists(spark, root, L.SILVER):
+        return spark.createDataFrame([], schemas.SILVER)
+    return L.read_layer(spark, root, L.SILVER, start, end)
+
+
 def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         L.read_gold(spark, root, name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -98,6 +98,8 @@ def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, root: str, layer: str, hours) -> int:
+    if not L.layer_exists(spark, root, layer):
+        return 0
     return L.read_layer(spark, root, layer).where(L.hour_filter(hours)).count()
 
 
@@ -105,16 +107,19 @@ def run_hours(lines: DataFrame, root: str, start=None, end=None) -> DataFrame:
     """Run bronze, then silver, then gold for [start, end] (default: all hours present).
 
     A stage starts only after the previous one succeeded. Returns
-    ``layer, table_name, row_count``.
+    ``layer, table_name, row_count``; all counts are 0 if there is no
+    canonically named file.
     """
     spark = lines.sparkSession
     bounds = resolve_range(lines, start, end)
+    n_bronze = n_silver = 0
     if bounds is None:
-        raise ValueError("no canonically named archive files in the input")
-    start, end = bounds
-    n_bronze = run_bronze(lines, root, start, end)
-    n_silver = run_silver(spark, root, start, end)
-    gold = run_gold(spark, root, start, end)
+        L.write_gold(G.gold_tables(spark.createDataFrame([], schemas.SILVER)), root)
+        gold = gold_row_counts(spark, root)
+    else:
+        n_bronze = run_bronze(lines, root, *bounds)
+        n_silver = run_silver(spark, root, *bounds)
+        gold = run_gold(spark, root, *bounds)
     layers = spark.createDataFrame(
         [("bronze", "events", n_bronze), ("silver", "events", n_silver)],
         "layer string, table_name string, row_count bigint",
@@ -192,10 +197,11 @@ def backfill_range(
     grid = hour_manifest(spark, start, end).select("date", "hour")
     done = {(r["date"], r["hour"]) for r in grid.join(done_hours, ["date", "hour"], "left_semi").collect()}
     present = {(r["date"], r["hour"]) for r in select_hours(lines, start, end).select("date", "hour").distinct().collect()}
-    stored = set()
-    if L.layer_exists(spark, root, L.SILVER):
-        stored = {(r["date"], r["hour"]) for r in L.hour_counts(spark, root, L.SILVER, start, end).collect()}
-    skipped = {h for h in done if h in stored or h not in present}
+    known = set()
+    for layer in (L.BRONZE, L.QUARANTINE):  # each line of an hour is in one of them
+        if L.layer_exists(spark, root, layer):
+            known |= {(r["date"], r["hour"]) for r in L.hour_counts(spark, root, layer, start, end).collect()}
+    skipped = {h for h in done if h in known or h not in present}
     progress_path = f"{root.rstrip('/')}/_progress/backfill"
     recorded = set()
     if L.layer_exists(spark, root, "_progress/backfill"):
@@ -211,8 +217,7 @@ def backfill_range(
         run_silver(spark, root, start, end, hours=hours)
         finished = [(date, h.hour) for h in hours]
         spark.createDataFrame(finished, "date string, hour int").write.mode("append").parquet(progress_path)
-    if L.layer_exists(spark, root, L.SILVER):
-        run_gold(spark, root, start, end)
+    run_gold(spark, root, start, end)
     counts = spark.createDataFrame([], "date string, hour int, n long")
     if L.layer_exists(spark, root, L.BRONZE):
         counts = L.hour_counts(spark, root, L.BRONZE, start, end).withColumnRenamed("count", "n")
@@ -228,6 +233,48 @@ def backfill_range(
     )
 
 
+def refresh_stale_hours(lines: DataFrame, landed: DataFrame, flow_runs: DataFrame, root: str, start=None, end=None) -> DataFrame:
+    """Rerun the hours of [start, end] whose archive file landed again after they were ingested.
+
+    The range defaults to the hours of the canonically named files in
+    ``landed``. Bronze, quarantine and silver under ``root`` are replaced for
+    the stale hours only; gold is rebuilt from silver of the whole range.
+    Returns each stale hour's ``date, hour, landed_at, ingested_at,
+    bronze_rows, silver_rows``.
+    """
+    from eventlake.operators.operations import stale_hours
+
+    spark = lines.sparkSession
+    columns = "date string, hour int, landed_at timestamp, ingested_at timestamp, bronze_rows bigint, silver_rows bigint"
+    bounds = resolve_range(landed_archives(landed), start, end)
+    if bounds is None:
+        return spark.createDataFrame([], columns)
+    stale = stored(stale_hours(landed, flow_runs, *bounds), "stale-hours")
+    hours = [to_hour(f"{r['date']} {r['hour']:02d}") for r in stale.collect()]  # at most those of the range
+    if hours:
+        run_bronze(lines, root, *bounds, hours=hours)
+        run_silver(spark, root, *bounds, hours=hours)
+    run_gold(spark, root, *bounds)
+    for layer in (L.BRONZE, L.SILVER):
+        rows = spark.createDataFrame([], "date string, hour int, count bigint")
+        if L.layer_exists(spark, root, layer):
+            rows = L.hour_counts(spark, root, layer, *bounds)
+        stale = stale.join(rows.withColumnRenamed("count", f"{layer}_rows"), ["date", "hour"], "left")
+    return stale.fillna(0, ["bronze_rows", "silver_rows"])
+
+
+REFRESH_STALE_HOURS_SQL = SILVER_CTE + """,
+landed AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS name, max(modified_at) AS landed_at FROM landed_files GROUP BY 1),
+ingested AS (SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour, max(started_at) AS ingested_at FROM flow_runs
+             WHERE task = 'ingest-to-bronze' AND state = 'COMPLETED' GROUP BY ALL)
+SELECT date, hour, landed_at, ingested_at,
+       (SELECT count(*) FROM bronze b WHERE b.date = i.date AND b.hour = i.hour) AS bronze_rows,
+       (SELECT count(*) FROM silver s WHERE s.date = i.date AND s.hour = i.hour) AS silver_rows
+FROM ingested i JOIN landed ON name = date || '-' || hour || '.json.gz'
+WHERE landed_at > ingested_at
+"""
+
+
 # Reference SQL (DuckDB) of a fresh backfill over the hours of the canonically named files.
 BACKFILL_RANGE_SQL = CLASSIFIED_CTE + """,
 runs AS (SELECT printf('%04d-%02d-%02d', year, month, day) AS date, hour, task, state FROM flow_runs),

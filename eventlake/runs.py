@@ -19,6 +19,7 @@ from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
 from eventlake.operators import cohorts as CO
 from eventlake.operators import delivery as DL
+from eventlake.operators import fields as FI
 from eventlake.operators import graph as GR
 from eventlake.operators import learning as ML
 from eventlake.operators import operations as OP
@@ -458,11 +459,23 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every hour present, starting from stored layers of the hours the run log has as done."""
     root = S.new_workspace(spark, "backfill")
     done = J.finished_hours(flow_runs(spark, data_dir))
-    L.write_hours(bronze(spark, data_dir).join(done, ["date", "hour"], "left_semi"), root, L.BRONZE)
+    L.write_ingested(classified(spark, data_dir).join(done, ["date", "hour"], "left_semi"), root, [])
     L.write_hours(silver(spark, data_dir).join(done, ["date", "hour"], "left_semi"), root, L.SILVER)
     return J.backfill_range(archive_lines(spark, data_dir), flow_runs(spark, data_dir), root)
 
 
+def refresh_stale_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the stale hours in layers that hold every hour as first ingested."""
+    root = S.new_workspace(spark, "refresh")
+    L.write_ingested(classified(spark, data_dir), root, [])
+    L.write_hours(silver(spark, data_dir), root, L.SILVER)
+    return J.refresh_stale_hours(archive_lines(spark, data_dir), landed_files(spark, data_dir), flow_runs(spark, data_dir), root)
+
+
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FI.raw_field_profile(archive_lines(spark, data_dir))
+
+
 def hour_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive file names and download urls of every hour the schedule covers."""
     bounds = OP.scheduled_bounds(flow_runs(spark, data_dir), landed_files(spark, data_dir))

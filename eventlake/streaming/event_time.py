@@ -15,17 +15,22 @@ the session time zone plays no part.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.functions import events as E
+from eventlake.functions.hours import to_hour
 from eventlake.operators.bronze import bronze_rows, classify_lines
+from eventlake.operators.delivery import dedupe_events
+from eventlake.operators.silver import derived_columns, has_required, silver_events
+from eventlake.session import stored
 from eventlake.sources.archive import select_hours
 from eventlake.streaming.ingest import archive_stream
 
 LATENESS = "6 hours"
-DEDUPE_HORIZON = "24 hours"
 
 
 def _epoch() -> Column:
@@ -45,9 +50,8 @@ def as_zoneless(instant: Column) -> Column:
 def silver_stream(
     spark: SparkSession,
     landing_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     lateness: str = LATENESS,
-    timed_by: str = "created_at",
 ) -> DataFrame:
     """Bronze rows of newly landed files with the silver columns, an ``is_silver``
     flag and a watermarked event time ``event_ts``.
@@ -55,31 +59,12 @@ def silver_stream(
     Rows that silver would drop stay in the stream with ``is_silver`` false:
     a filter before the stateful step would be pushed below the watermark and
     hide a heartbeat from it, so each aggregate counts silver rows itself and
-    filters its output. ``timed_by="created_at"`` drops rows without a
-    timestamp; ``"delivery"`` keeps them, timed by their batch hour.
+    filters its output. Rows without a timestamp are dropped.
     """
     lines = archive_stream(spark, landing_dir, max_files_per_trigger)
-    bronze = bronze_rows(classify_lines(select_hours(lines)))
-    if timed_by == "created_at":
-        bronze = bronze.where(F.col("created_at").isNotNull())
-        event_time = F.col("created_at")
-    else:
-        event_time = F.coalesce(F.col("created_at"), E.batch_hour(F.col("date"), F.col("hour")))
-    timed = bronze.withColumn("event_ts", as_instant(event_time)).withWatermark("event_ts", lateness)
-    is_silver = F.col("actor_login").isNotNull() & F.col("repo_name").isNotNull() & F.col("type").isNotNull()
-    repo = F.col("repo_name")
-    ts = F.col("created_at")
-    return timed.select(
-        *schemas.BRONZE_COLUMNS,
-        E.repo_owner(repo).alias("repo_owner"),
-        E.repo_short_name(repo).alias("repo_short_name"),
-        F.hour(ts).alias("hour_of_day"),
-        E.day_of_week(ts).alias("day_of_week"),
-        E.event_category(F.col("type")).alias("event_category"),
-        F.col("org").isNotNull().alias("is_org_event"),
-        is_silver.alias("is_silver"),
-        "event_ts",
-    )
+    bronze = bronze_rows(classify_lines(select_hours(lines))).where(F.col("created_at").isNotNull())
+    timed = bronze.withColumn("event_ts", as_instant(F.col("created_at"))).withWatermark("event_ts", lateness)
+    return timed.select(*schemas.BRONZE_COLUMNS, *derived_columns(), has_required().alias("is_silver"), "event_ts")
 
 
 def _silver_count():
@@ -136,23 +121,6 @@ def distinct_actors(stream: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
-def dedupe(stream: DataFrame) -> DataFrame:
-    """Each non-null id once, at its first delivery; rows with null id pass.
-
-    Takes a stream timed by delivery whose watermark delay is the dedupe
-    horizon: state for an id is kept until the stream is that far past the
-    id's event time (its batch hour when created_at is null).
-    """
-    unique = F.concat(F.lit("unkeyed:"), F.uuid())
-    key = F.when(F.col("is_silver") & F.col("id").isNotNull(), F.col("id")).otherwise(unique)
-    return (
-        stream.withColumn("dedupe_key", key)
-        .dropDuplicatesWithinWatermark(["dedupe_key"])
-        .where(F.col("is_silver"))
-        .select(*schemas.SILVER_COLUMNS)
-    )
-
-
 def sessions(stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Actor sessions of silver rows by event time; a gap of exactly ``gap_minutes`` continues one."""
     gap = f"{gap_minutes} minutes 1 microsecond"
@@ -175,6 +143,35 @@ def start_to_parquet(df: DataFrame, output_dir: str, checkpoint_dir: str, partit
     return w.start(output_dir)
 
 
+def start_dedupe(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, horizon_hours: int = 24, available_now: bool = True):
+    """Write each non-null id once, at its first delivery; rows without an id all pass.
+
+    Files must land in ascending hour order, any number in a batch. What was
+    written for the last ``horizon_hours`` before a batch is all that its ids
+    are compared with, so the work of a batch stays bounded. A batch that is
+    run again replaces its own rows.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        rows = stored(dedupe_events(silver_events(batch)), "first-deliveries")
+        first = rows.agg(F.min(F.struct("date", "hour"))).first()[0]
+        if first is None:
+            return
+        since = to_hour(f"{first['date']} {first['hour']:02d}") - timedelta(hours=horizon_hours)
+        if batch_id:
+            earlier = own.read.schema("id string, batch int, date string, hour int").parquet(output_dir)
+            hour = F.col("hour") >= since.hour
+            recent = earlier.where((F.col("batch") < batch_id) & ((F.col("date") > f"{since:%Y-%m-%d}") | ((F.col("date") == f"{since:%Y-%m-%d}") & hour)))
+            rows = rows.join(recent.select("id"), "id", "left_anti").select(*schemas.SILVER_COLUMNS)
+        rows.write.mode("overwrite").partitionBy("date", "hour").parquet(f"{output_dir}/batch={batch_id}")
+
+    bronze = bronze_rows(classify_lines(select_hours(archive_stream(spark, landing_dir))))
+    w = bronze.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def start_top_repos_hourly(counts: DataFrame, output_dir: str, checkpoint_dir: str, k: int = 10, available_now: bool = True):
     """Rank each final hour and write it once; a replayed batch overwrites its own folder."""
 

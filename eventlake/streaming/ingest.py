@@ -15,21 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
-from eventlake.functions import events as E
 from eventlake.operators.bronze import classify_lines
+from eventlake.operators.silver import derived_columns, has_required
 from eventlake.sources.archive import select_hours
 
 QUARANTINE = "quarantine"
 
 
 def archive_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of files landing in a folder, as (file_name, line), oldest files first and none skipped for its age."""
+    """Lines of files landing in a folder, as (file_name, line), oldest files first and none skipped for its age.
+
+    An archive may also land as a subfolder ``file_name=<its name>`` of several files.
+    """
     # By default the source passes over files a week older than the newest one.
     reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder = F.nullif(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
     return reader.load(landing_dir).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+        F.coalesce(folder, F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line")
     )
 
 
@@ -47,19 +51,7 @@ def _outcomes(classified: DataFrame, layer: str) -> DataFrame:
         *cols,
     )
     if layer == "silver":
-        required = F.col("actor_login").isNotNull() & F.col("repo_name").isNotNull() & F.col("type").isNotNull()
-        out = out.where(~kept | required)
-        repo = F.col("repo_name")
-        ts = F.col("created_at")
-        out = out.select(
-            "*",
-            E.repo_owner(repo).alias("repo_owner"),
-            E.repo_short_name(repo).alias("repo_short_name"),
-            F.hour(ts).alias("hour_of_day"),
-            E.day_of_week(ts).alias("day_of_week"),
-            F.when(kept, E.event_category(F.col("type"))).alias("event_category"),
-            F.when(kept, F.col("org").isNotNull()).alias("is_org_event"),
-        )
+        out = out.where(~kept | has_required()).select("*", *derived_columns())
     return out
 
 

@@ -214,7 +214,8 @@ def test_plans_parse_once_in_the_jvm_and_prune(spark, workdir):
     lines = _lines(spark, {"2024-01-01-1.json.gz": [EVENT % ("1", 1)]})
     plan = B.bronze_events(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json") == 1
+    # Each line's record is parsed once; only for a number beyond 64 bits is its id read again, as text.
+    assert plan.count("from_json(ArrayType") == 1
     top = G.top_repos(silver_events(B.bronze_events(lines)))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top
     J.run_hours(lines, workdir)
