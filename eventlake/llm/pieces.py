@@ -31,8 +31,10 @@ from eventlake.llm.tables import annotate
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 # A worker forgets its words when it knows this many, which bounds its memory.
-MOST_WORDS = 700_000
+MOST_WORDS = 1_100_000
 LONGEST_WORD = 64
+SHORT_WORD = 40
+NO_PIECE = 1 << 62
 ROWS = 500  # decoded at a time
 
 
@@ -69,6 +71,17 @@ class Pieces(dict):
     def merge(self, word: str) -> list[str]:
         """The symbols of ``word`` when no two neighbours join to a piece any more."""
         rank, symbols, end = self.rank.get, list(word), len(word)
+        if end <= SHORT_WORD:  # its agenda is a plain list, the leftmost of the best comes first
+            ranks = [rank(word[i : i + 2], NO_PIECE) for i in range(end - 1)]
+            while ranks and (best := min(ranks)) < NO_PIECE:
+                i = ranks.index(best)
+                del ranks[i]
+                symbols[i] = pair = symbols[i] + symbols.pop(i + 1)
+                if i:
+                    ranks[i - 1] = rank(symbols[i - 1] + pair, NO_PIECE)
+                if i < len(ranks):
+                    ranks[i] = rank(pair + symbols[i + 1], NO_PIECE)
+            return symbols
         # A pair's number orders it by score, then by place.
         agenda = [r * end + i for i in range(end - 1) if (r := rank(word[i : i + 2])) is not None]
         heapify(agenda)
