@@ -8,7 +8,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 # A worker forgets its words when it knows this many, which bounds its memory.
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 LONGEST_WORD = 64
 
 
@@ -18,6 +18,12 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One table for each tokenizer and Python process, so that tasks share the words met."""
+    return WordIds(path)
+
+
 class WordIds(dict):
     """Ids, as little-endian unsigned 32-bit bytes, of words between white space.
 

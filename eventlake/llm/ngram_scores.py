@@ -4,8 +4,9 @@ The model keeps every learned one- and two-word sequence by the logarithm of
 its count: a sequence seen 2^n times is in the filter once for each level up to
 n, so asking level after level until one is missing gives its count back. The
 filter grows with the number of different sequences. It is cut into blocks of
-about ``BLOCK_BYTES``; tasks hold one at a time, and every document is looked
-up in each.
+about ``BLOCK_BYTES``, and tasks hold one at a time. Each sequence is in one
+block, so a block's answers cover its own sequences alone, and all blocks
+together store two small numbers for every token.
 
 The plain unigram score beside it is exact. Counts of words that make up at
 least one part in ``MOST_GRAMS`` of all learned tokens, of which there can't be
@@ -21,6 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from eventlake.session import stored
 MOST_GRAMS = 2_000_000
 BLOCK_BYTES = 64_000_000
 BITS_EACH, PROBES = 12, 4
+WORD = r"[^\x20\x09-\x0D]+"
 END = np.uint64(0x5851F42D4C957F2D)
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -101,9 +104,30 @@ class Filters:
             level[alive] += 1
         return level[back]
 
-    def of_tokens(self, keys: np.ndarray) -> np.ndarray:
-        """Each token's level, and above eight bits that of its pair; those of all blocks add up."""
-        return self.levels(keys, 0) + (self.levels(_pairs(keys), 1) << np.uint32(8))
+    def answers(self, keys: np.ndarray, ends: tuple[int, int]) -> np.ndarray:
+        """The levels of the tokens, then of the pairs, whose parts lie between ``ends``."""
+        words, pairs = held(keys, ends, self.buckets)
+        return np.concatenate((self.levels(keys[words], 0), self.levels(_pairs(keys)[pairs], 1))).astype(np.uint8)
+
+
+def held(keys: np.ndarray, ends: tuple[int, int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tokens, and of the pairs, whose parts lie between ``ends``."""
+    part = (keys % np.uint64(buckets)).astype(np.int64)
+    pair_part = (_pairs(keys) % np.uint64(buckets)).astype(np.int64) + buckets
+    return tuple(np.flatnonzero((p >= ends[0]) & (p <= ends[1])) for p in (part, pair_part))
+
+
+def _all_levels(keys: np.ndarray, marks: np.ndarray, blocks: list[tuple[int, int]], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's and every pair's level, from the packed answers of all blocks in any order."""
+    levels, at = np.zeros((2, len(keys)), np.int64), 0
+    while at < len(marks):
+        block, size = marks[at : at + 2].tolist()
+        stored_bytes = marks[at + 2 : at + 2 + -(-size // 4)].tobytes()[:size]
+        found = np.frombuffer(zstandard.ZstdDecompressor().decompress(stored_bytes), np.uint8)
+        words, pairs = held(keys, blocks[block], buckets)
+        levels[0, words], levels[1, pairs] = found[: len(words)], found[len(words) :]
+        at += 2 + -(-size // 4)
+    return levels[0], levels[1]
 
 
 def counts_at(levels: np.ndarray) -> np.ndarray:
@@ -111,12 +135,12 @@ def counts_at(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, np.sqrt(2) * 2.0 ** (levels.astype(float) - 1), levels)
 
 
-def log_probabilities(levels: np.ndarray, tokens: int, words: int, weight: float = 20.0) -> np.ndarray:
+def log_probabilities(alone: np.ndarray, pairs: np.ndarray, tokens: int, words: int, weight: float = 20.0) -> np.ndarray:
     """Of each token after the one before it: its share there, smoothed with its share of all tokens."""
-    alone = counts_at(levels & np.uint32(255))
+    alone = counts_at(alone)
     plain = (alone + 0.5) / (tokens + 0.5 * (words + 1))
     before = np.roll(alone, 1)  # the last token is an end, as is what the first one follows
-    both = np.minimum(counts_at(levels >> np.uint32(8)), before)
+    both = np.minimum(counts_at(pairs), before)
     return np.log10((both + weight * plain) / (before + weight))
 
 
@@ -175,15 +199,15 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
     def counted(grams: np.ndarray) -> Iterator[tuple]:
         found, counts = np.unique(grams, return_counts=True)
         for bucket, columns in by_bucket(found, buckets, found, counts.astype(np.uint32)):
-            yield bucket, int(np.frombuffer(columns[1], np.uint32).sum()), *columns
+            yield bucket, *columns
 
     def single(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
         return counted(keys[group.flags[texts]])
 
-    columns = "bucket int, total long, keys binary, counts binary"
-    singles = stored(each_group(packed, single, columns), "word-counts")
-    tokens = singles.agg(F.sum("total")).first()[0] or 0
+    columns = "bucket int, keys binary, counts binary"
+    learned_words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    tokens = docs.where(learned).agg(F.sum(learned_words + 1)).first()[0] or 0
     least = max(1.0, tokens / MOST_GRAMS)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -197,24 +221,28 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
         return counted(_pairs(keys)[group.flags[texts]])
 
     result = "part int, different long, filter binary, keys binary, counts binary"
-    alone = stored(singles.groupBy("bucket").applyInPandas(merged, result), "word-filters")
+    alone = stored(each_group(packed, single, columns).groupBy("bucket").applyInPandas(merged, result), "word-filters")
     both = stored(each_group(packed, double, columns).groupBy("bucket").applyInPandas(merged, result).select("part", "filter"), "pair-filters")
     words = alone.agg(F.sum("different")).first()[0] or 0
     frequent = share(Frequent(alone.select("keys", "counts").collect()))  # at most MOST_GRAMS in all
     filters = alone.select("part", "filter").union(both.select(F.col("part") + buckets, "filter"))
 
-    def probed(block: Broadcast) -> Callable[[Group], Iterator[tuple]]:
-        return lambda group: iter([(group.number, block.value.of_tokens(tokens_of(group)[0]).tobytes())])
+    blocks = _blocks(filters)
+
+    def probed(number: int, block: Broadcast) -> Callable[[Group], Iterator[tuple]]:
+        def answer(group: Group) -> Iterator[tuple]:
+            found = zstandard.ZstdCompressor(level=3).compress(block.value.answers(tokens_of(group)[0], blocks[number]).tobytes())
+            head = np.array([number, len(found)], np.uint32).tobytes()
+            yield group.number, head + found + bytes(-len(found) % 4)
+
+        return answer
 
-    *others, last = [filters.where(F.col("part").between(*ends)) for ends in _blocks(filters)]
     found = []
-    for rows in others:
-        block = share(Filters(rows.collect(), buckets))
-        found.append(stored(each_group(packed, probed(block), "group long, places binary"), "levels"))
+    for number, ends in enumerate(blocks):
+        block = share(Filters(filters.where(F.col("part").between(*ends)).collect(), buckets))
+        found.append(stored(each_group(packed, probed(number, block), "group long, places binary"), "levels"))
         block.destroy()
-    if found:
-        packed = with_marks(packed, reduce(DataFrame.union, found))
-    block = share(Filters(last.collect(), buckets))
+    packed = with_marks(packed, reduce(DataFrame.union, found))
 
     def scored(group: Group) -> Iterator[tuple]:
         keys, texts = tokens_of(group)
@@ -223,8 +251,7 @@ def score_texts(docs: DataFrame, learned: str, doc_id: str = "doc_id", text: str
         common = exact >= 0
         base = np.bincount(texts[common], np.log10(exact[common] + 0.5), n)
         known = np.bincount(texts[common], minlength=n)
-        levels = block.value.of_tokens(keys) + group.marks.reshape(-1, len(keys)).sum(0, dtype=np.uint32)
-        scores = np.bincount(texts, log_probabilities(levels, tokens, words), n)
+        scores = np.bincount(texts, log_probabilities(*_all_levels(keys, group.marks, blocks, buckets), tokens, words), n)
         ids = np.array([x if x is not None else 0 for x in group.ids], np.int64)
         own = np.rec.fromarrays([ids, [x is None for x in group.ids], np.bincount(texts, minlength=n), scores], names="id,none,tokens,score")
         yield own_bucket(group), group.number, own.tobytes(), np.arange(n, dtype=np.uint32).tobytes(), base.tobytes(), known.astype(np.int64).tobytes()

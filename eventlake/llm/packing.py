@@ -12,7 +12,8 @@ prices the best pattern around every length at the present weights, the
 patterns are used in proportion, and weights fall where pieces are covered
 more than asked. Whole parts of the amounts are kept; what rounding leaves is
 packed by best fit, longest first. The rounding that needs the fewest
-sequences over the course of the rounds wins.
+sequences over the course of the rounds is the packing, unless best fit alone
+needs fewer.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.encoding import WordIds
+from eventlake.llm.encoding import word_ids
 from eventlake.llm.tables import utf8
 from eventlake.session import stored
 
@@ -52,7 +53,7 @@ def token_pieces(
     tail = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         for batch in batches:
             out = []
             for key, data in zip(batch["doc_id"], batch["data"]):
@@ -120,7 +121,7 @@ def patterns(histogram: dict[int, int], capacity: int, rounds: int = 16, rate: f
     index[lengths] = np.arange(len(lengths))
     weights, covered = lengths / capacity, np.zeros(len(lengths))
     amounts: Counter[Pattern] = Counter()
-    best = _best_fit(histogram, capacity)
+    best: Counter[Pattern] | None = None
     for done in range(1, rounds + 1):
         take, _ = _priced(lengths, weights, capacity)
         found = []
@@ -146,8 +147,10 @@ def patterns(histogram: dict[int, int], capacity: int, rounds: int = 16, rate: f
         over = covered / asked / done - 1
         weights = weights * np.exp(-rate * np.clip(over, -1, 1))
         if done & (done - 1) == 0:
-            best = min(best, _rounded(amounts, done, histogram, capacity), key=lambda used: used.total())
-    return best
+            rounded = _rounded(amounts, done, histogram, capacity)
+            best = rounded if best is None or rounded.total() < best.total() else best
+    plain = _best_fit(histogram, capacity)
+    return plain if plain.total() < best.total() else best
 
 
 def _rounded(amounts: Counter[Pattern], rounds: int, histogram: dict[int, int], capacity: int) -> Counter[Pattern]:

@@ -37,11 +37,12 @@ from eventlake.llm.packed import (
     same_as_before,
     with_marks,
 )
-from eventlake.llm.tables import annotate
+from eventlake.llm.tables import annotate, free_name
 from eventlake.session import stored
 
 MOST_REGIONS = 2000
 REGION_BYTES = 1_500_000  # of different regions compared in one task at a time
+PART_BYTES = 1_000_000  # of a group hashed at a time, which bounds the arrays this needs
 WHOLE, COMPARED, SPREAD = 1, 2, 4
 MARKS = "group long, places binary"
 
@@ -62,7 +63,7 @@ class Hashes:
     """64-bit hashes of any substrings of ``data``."""
 
     def __init__(self, data: np.ndarray, seed: int):
-        size = 1 << max(22, int(len(data) + 1).bit_length())
+        size = 1 << max(20, int(len(data) + 1).bit_length())
         values, up, self.down = _powers(seed, size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * up[: len(data)], out=self.sums[1:])
@@ -94,16 +95,30 @@ def regions(hashes: Hashes, bounds: np.ndarray, length: int, short: int) -> tupl
     return starts[first], np.diff(np.append(first, len(starts))), anchors[first]
 
 
+def parts_of(group: Group) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive documents of about ``PART_BYTES``, or a longer one: where they begin, their bytes and bounds."""
+    data, first = np.frombuffer(group.data, np.uint8), 0
+    while first < len(group.bounds) - 1:
+        begin = group.bounds[first]
+        last = max(first + 1, int(np.searchsorted(group.bounds, begin + PART_BYTES, "right")) - 1)
+        yield int(begin), data[begin : group.bounds[last]], group.bounds[first : last + 1] - begin
+        first = last
+
+
 def _marks(*columns: np.ndarray) -> bytes:
     return np.column_stack(columns).astype(np.uint32).tobytes()
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_strings(
+    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False
+) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``data``, the UTF-8 bytes left.
 
     Removes each byte inside a string of ``length`` bytes that starts anywhere
-    else too, in the same text or another; all its occurrences go. Strings are
-    judged on the input, not on what is left, and never reach across texts. A
+    else too, in the same text or another; all its occurrences go. With
+    ``keep_first`` only bytes inside a string that also starts earlier go, so
+    that one copy of a passage stays; the order of texts is fixed but arbitrary.
+    Strings are judged on the input, not on what is left, and never reach across texts. A
     removed span may end inside a character. Null, empty and short texts lose
     nothing; a repeated row is another text; other columns are ignored, an
     empty table gives no rows.
@@ -112,17 +127,24 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
     packed = pack_documents(docs, doc_id, text)
     buckets = bucket_count(packed)
 
+    def removed(same: np.ndarray) -> np.ndarray:
+        """Which of some strings, sorted with equal ones in their order, go for an equal one."""
+        return same if keep_first else same | np.append(same[1:], False)
+
     def anchored(group: Group) -> Iterator[tuple]:
-        hashes = Hashes(np.frombuffer(group.data, np.uint8), 1)
-        starts, counts, anchors = regions(hashes, group.bounds, length, short)
-        keys, whole = hashes.of(anchors, short), hashes.of(starts, counts + length - 1)
-        order = np.lexsort((whole, keys))
+        found = []
+        for begin, data, bounds in parts_of(group):
+            hashes = Hashes(data, 1)
+            starts, counts, anchors = regions(hashes, bounds, length, short)
+            found.append((hashes.of(anchors, short), hashes.of(starts, counts + length - 1), starts + begin, counts))
+        keys, whole, starts, counts = map(np.concatenate, zip(*found))
+        order = np.lexsort((starts, whole, keys))
         keys, whole, starts, counts = keys[order], whole[order], starts[order], counts[order]
         same = same_as_before(keys, whole)
-        again = same | np.append(same[1:], False)
+        again = removed(same)
         yield own_bucket(group), group.number, b"", b"", _marks(starts[again], counts[again], np.full(again.sum(), WHOLE), starts[again])
         kept = ~same
-        places = np.column_stack((starts, counts, again))[kept].astype(np.uint32)
+        places = np.column_stack((starts, counts, again))[kept].astype(np.uint32)  # a first copy is not marked if it stays
         for bucket, columns in by_bucket(keys[kept], buckets, keys[kept], whole[kept], places):
             yield bucket, group.number, *columns
 
@@ -130,10 +152,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
         keys, part = joined(rows["keys"], np.uint64)
         whole = joined(rows["more"], np.uint64)[0]
         starts, counts, again = joined(rows["places"], np.uint32)[0].reshape(-1, 3).T
-        order = np.lexsort((whole, keys))
+        order = np.lexsort((starts, rows["group"].to_numpy()[part], whole, keys))
         keys, whole, part, starts, counts, again = (x[order] for x in (keys, whole, part, starts, counts, again))
         same = same_as_before(keys, whole)
-        repeated = same | np.append(same[1:], False) | (again > 0)
+        repeated = removed(same) | (again > 0)
         anchor = np.cumsum(~same_as_before(keys)) - 1
         different = np.bincount(anchor, ~same)[anchor]
         # One of each region's copies stands for it where the anchor has others.
@@ -156,13 +178,18 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
             yield bucket, group.number, texts, b"", _marks(starts[which], counts[which])
         at = np.flatnonzero(kinds & SPREAD)
         if len(at):
-            data = np.frombuffer(group.data, np.uint8)
-            places = np.repeat(starts[at], counts[at]) + np.arange(counts[at].sum()) - np.repeat(np.cumsum(counts[at]) - counts[at], counts[at])
-            first, second = Hashes(data, 2).of(places, length), Hashes(data, 3).of(places, length)
-            order = np.lexsort((second, first))
+            every = np.repeat(starts[at], counts[at]) + np.arange(counts[at].sum()) - np.repeat(np.cumsum(counts[at]) - counts[at], counts[at])
+            every.sort()
+            hashed = []
+            for begin, data, bounds in parts_of(group):
+                places = every[np.searchsorted(every, begin) : np.searchsorted(every, begin + len(data))]
+                if len(places):
+                    hashed.append((Hashes(data, 2).of(places - begin, length), Hashes(data, 3).of(places - begin, length), places))
+            first, second, places = map(np.concatenate, zip(*hashed))
+            order = np.lexsort((places, second, first))
             first, second, places = first[order], second[order], places[order]
             same = same_as_before(first, second)
-            again = same | np.append(same[1:], False)
+            again = removed(same)
             yield own_bucket(group), group.number, b"", b"", _marks(places[again], np.ones(again.sum()))
             for bucket, columns in by_bucket(first[~same], buckets, first[~same], second[~same], places[~same].astype(np.uint32)):
                 yield parts + bucket, group.number, *columns
@@ -171,10 +198,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
         if rows["bucket"].iloc[0] >= parts:
             first, part = joined(rows["keys"], np.uint64)
             second, places = joined(rows["more"], np.uint64)[0], joined(rows["places"], np.uint32)[0]
-            order = np.lexsort((second, first))
+            order = np.lexsort((places, rows["group"].to_numpy()[part], second, first))
             same = same_as_before(first[order], second[order])
             again = np.zeros(len(first), bool)
-            again[order] = same | np.append(same[1:], False)
+            again[order] = removed(same)
             return _answers(rows, part, again, places, np.ones(len(places)))
         marks, part = joined(rows["places"], np.uint64)  # a start and a count each
         starts, counts = marks.view(np.uint32).reshape(-1, 2).astype(np.int64).T
@@ -186,7 +213,15 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc
         codes[inside] = np.frombuffer(b"".join(rows["keys"]), np.uint8).astype(np.int64) + 1
         order = suffix_array(codes)
         equal = long_prefixes(codes[order - 1], length)
-        at = np.sort(order[equal | np.append(equal[1:], False)])
+        at = order[equal | np.append(equal[1:], False)]
+        if keep_first and len(at):
+            # Of the suffixes that share a string, the first by group and place stays.
+            region = np.searchsorted(ends, at)
+            sharing = np.cumsum(~equal)[equal | np.append(equal[1:], False)]
+            place = starts[region] + at - (ends - sizes)[region]
+            in_turn = np.lexsort((place, rows["group"].to_numpy()[part[region]], sharing))
+            at = at[in_turn][same_as_before(sharing[in_turn])]
+        at = np.sort(at)
         region = np.searchsorted(ends, at)
         first = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (np.diff(region) != 0)))) if len(at) else at
         own = region[first]
@@ -224,9 +259,15 @@ def _answers(rows: pd.DataFrame, part: np.ndarray, chosen: np.ndarray, *columns:
     return pd.DataFrame({"group": rows["group"].to_numpy(), "places": out})[np.diff(edges) > 0]
 
 
-def cut_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
-    """``docs`` with every repeated string of ``length`` bytes cut out of ``text``; characters cut in part go whole."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    left = drop_repeated_strings(rows, length, "_row", text).where("n_removed > 0").withColumnRenamed("doc_id", "_row")
-    changed = annotate(left, "_left string", lambda: lambda texts: {"_left": [t.decode(errors="ignore") for t in texts]}, ["_row"], "data")
-    return rows.join(changed, "_row", "left").withColumn(text, F.coalesce("_left", text)).select(*docs.columns)
+def cut_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text", keep_first: bool = False) -> DataFrame:
+    """``docs`` with the repeats of every string of ``length`` bytes cut out of ``text``; characters cut in part go whole.
+
+    With ``keep_first`` one copy of a repeated passage stays.
+    Rows and other columns stay as they are, also null, empty and short texts
+    and repeated rows; an empty table gives no rows.
+    """
+    row, left = free_name(docs, "row"), free_name(docs, "left")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = drop_repeated_strings(rows, length, row, text, keep_first).where("n_removed > 0").withColumnRenamed("doc_id", row)
+    changed = annotate(found, f"{left} string", lambda: lambda texts: {left: [t.decode(errors="ignore") for t in texts]}, [row], "data")
+    return rows.join(changed, row, "left").withColumn(text, F.coalesce(left, text)).select(*docs.columns)

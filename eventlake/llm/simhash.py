@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.tables import utf8
+from eventlake.llm.tables import free_name, utf8
 from eventlake.operators.components import connected_components
 from eventlake.session import stored
 
@@ -129,10 +129,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Of rows with the same smallest id any one stays; rows without an id come last.
     """
     # Stored row numbers tell rows apart even where ids repeat or are null.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    prints = stored(fingerprints(rows, shingle_words, "_row", text).withColumnRenamed("doc_id", "_row"), "fingerprints")
-    ids = rows.select("_row", F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), "_row").alias("order"))
-    nodes = stored(prints.join(ids, "_row").groupBy("fp").agg(F.min("order").alias("order")), "fingerprint-nodes")
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    prints = stored(fingerprints(rows, shingle_words, row, text).withColumnRenamed("doc_id", row), "fingerprints")
+    ids = rows.select(row, F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col(row).alias("row")).alias("order"))
+    nodes = stored(prints.join(ids, row).groupBy("fp").agg(F.min("order").alias("order")), "fingerprint-nodes")
     groups = connected_components(close_fingerprints(nodes, max_bits)).withColumnRenamed("node", "fp")
     first = nodes.join(groups, "fp", "left").groupBy(F.coalesce("component", "fp").alias("component")).agg(F.min("order").alias("order"))
-    return rows.join(first.select("order._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(first.select(F.col("order.row").alias(row)), row, "left_semi").select(*docs.columns)

@@ -20,6 +20,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     """The columns ``keep`` and the text as ``data``, its UTF-8 bytes (null: none)."""
     return docs.select(*keep, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))

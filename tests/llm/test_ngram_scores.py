@@ -64,6 +64,13 @@ def test_rare_sequences_count_however_much_is_learned(spark, documents, monkeypa
     assert scores() == pytest.approx(whole)
 
 
+def test_blocks_share_the_tokens_out():
+    keys = np.random.default_rng(2).integers(0, 1 << 63, 1000, np.uint64)
+    blocks = [(0, 2), (3, 3), (4, 9), (10, 13)]
+    words, pairs = zip(*[ngram_scores.held(keys, ends, 7) for ends in blocks])
+    assert sorted(np.concatenate(words)) == sorted(np.concatenate(pairs)) == list(range(1000))
+
+
 def test_filter_gives_counts_back():
     r = np.random.default_rng(1)
     keys, counts = r.integers(0, 1 << 63, 5000, np.uint64), r.integers(1, 3000, 5000)

@@ -42,6 +42,37 @@ def test_against_plain_count(spark, documents, monkeypatch, most_regions):
     assert repeated_strings.drop_repeated_strings(documents([])).collect() == []
 
 
+@pytest.mark.parametrize("most_regions", [2000, 1])
+def test_first_copies_stay(spark, documents, monkeypatch, most_regions):
+    monkeypatch.setattr(tables, "GROUP_BYTES", 400)
+    monkeypatch.setattr(repeated_strings, "PART_BYTES", 150)
+    monkeypatch.setattr(repeated_strings, "MOST_REGIONS", most_regions)
+    r = random.Random(12)
+    text = lambda n: "".join(r.choice("ab é") for _ in range(n))
+    passages = [text(r.randrange(30, 90)) for _ in range(5)]
+    rows = [(i, f"{text(r.randrange(60))}{r.choice(passages)}{text(9)}{r.choice(passages)[3:]}") for i in range(40)]
+    rows += [(40, rows[0][1]), (41, "ab " * 100), (42, ""), (43, "ab " * 90)]
+    seen, expected = set(), []
+    for key, t in rows:
+        data, gone = t.encode(), set()
+        for i in range(len(data) - 24):
+            if data[i : i + 25] in seen:
+                gone.update(range(i, i + 25))
+            seen.add(data[i : i + 25])
+        expected.append((key, bytes(b for i, b in enumerate(data) if i not in gone)))
+    # Rows of one partition are in the order of their ids.
+    got = repeated_strings.drop_repeated_strings(documents(rows).coalesce(1), 25, keep_first=True).collect()
+    assert sorted((x.doc_id, bytes(x.data)) for x in got) == expected
+
+
+def test_a_shared_passage_survives_once(spark, documents):
+    shared = "".join(map(chr, range(97, 122))) * 2
+    docs = documents([(i, f"{i}{shared}{i}") for i in range(3)]).repartition(3).withColumn("row", F.lit("own")).withColumn("left", F.col("doc_id"))
+    got = repeated_strings.cut_repeated_strings(docs, 40, keep_first=True).collect()
+    assert sorted(len(x.text) for x in got) == [2, 2, 52] and sum(shared in x.text for x in got) == 1
+    assert all(x.row == "own" and x.left == x.doc_id for x in got)
+
+
 def test_cut_texts_keep_whole_characters(spark, documents):
     shared = "é" * 20
     rows = [(1, f"one \ufffd é{shared}"), (2, f"{shared}ü two"), (3, "three \ufffd"), (4, None), (4, "")]
