@@ -8,7 +8,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 # A worker forgets its words when it knows this many, which bounds its memory.
-MOST_WORDS = 400_000
+MOST_WORDS = 600_000
 LONGEST_WORD = 64
 
 

@@ -33,7 +33,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
             for part in slices(batch, "data"):
                 rows = sorted(zip(*[part.column(c).to_pylist() for c in ("id", "data", "flag")]), key=lambda r: (r[0] is None, r[0]))

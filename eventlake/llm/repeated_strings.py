@@ -37,7 +37,7 @@ from eventlake.llm.packed import (
     same_as_before,
     with_marks,
 )
-from eventlake.llm.tables import annotate, free_name
+from eventlake.llm.tables import free_name
 from eventlake.session import stored
 
 MOST_REGIONS = 2000
@@ -110,7 +110,7 @@ def _marks(*columns: np.ndarray) -> bytes:
 
 
 def drop_repeated_strings(
-    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False
+    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False, characters: bool = False
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``data``, the UTF-8 bytes left.
 
@@ -119,7 +119,8 @@ def drop_repeated_strings(
     ``keep_first`` only bytes inside a string that also starts earlier go, so
     that one copy of a passage stays; the order of texts is fixed but arbitrary.
     Strings are judged on the input, not on what is left, and never reach across texts. A
-    removed span may end inside a character. Null, empty and short texts lose
+    removed span may end inside a character; with ``characters`` what is left
+    of it goes too. Null, empty and short texts lose
     nothing; a repeated row is another text; other columns are ignored, an
     empty table gives no rows.
     """
@@ -239,7 +240,8 @@ def drop_repeated_strings(
             out = gone[a:b]
             removed = int(out.sum())
             spans = int(np.count_nonzero(out[1:] & ~out[:-1]) + out[0]) if removed else 0
-            yield key, int(b - a), removed, spans, data[a:b][~out].tobytes() if removed else group.data[a:b]
+            left = data[a:b][~out].tobytes() if removed else group.data[a:b]
+            yield key, int(b - a), removed, spans, left.decode(errors="ignore").encode() if characters and removed else left
 
     # Different regions have at most twice the bytes of a string and its anchor's reach.
     compared_regions = marked.select(F.sum(F.length("places"))).first()[0] or 0
@@ -268,6 +270,6 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text",
     """
     row, left = free_name(docs, "row"), free_name(docs, "left")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    found = drop_repeated_strings(rows, length, row, text, keep_first).where("n_removed > 0").withColumnRenamed("doc_id", row)
-    changed = annotate(found, f"{left} string", lambda: lambda texts: {left: [t.decode(errors="ignore") for t in texts]}, [row], "data")
+    found = drop_repeated_strings(rows, length, row, text, keep_first, characters=True).where("n_removed > 0")
+    changed = found.select(F.col("doc_id").alias(row), F.col("data").cast("string").alias(left))
     return rows.join(changed, row, "left").withColumn(text, F.coalesce(left, text)).select(*docs.columns)
