@@ -215,6 +215,43 @@ def type_transitions(deduped: DataFrame) -> DataFrame:
     )
 
 
+def last_push_before_star(events: DataFrame) -> DataFrame:
+    """Every star with the latest push its repository had received by then; null if none.
+
+    ``events`` has each event once. Stars look for a push within their own
+    clock hour first, and else take the last one of the hours before, which
+    comes from one row an hour and repository. A busy repository is thus
+    sorted hour by hour, never as a whole.
+    """
+    timed = events.where(F.col("created_at").isNotNull()).withColumn("clock_hour", E.hour_start(F.col("created_at")))
+    pushes = (
+        timed.where(F.col("type") == "PushEvent")
+        .groupBy("repo_name", "clock_hour", "created_at")
+        .agg(F.min("actor_login").alias("pushed_by"))
+        .withColumn("push", F.struct(F.col("created_at").alias("pushed_at"), "pushed_by"))
+    )
+    stars = timed.where(F.col("type") == "WatchEvent").select(
+        "repo_name", "clock_hour", "created_at", F.struct("id", F.col("actor_login").alias("starred_by")).alias("star")
+    )
+    both = pushes.select("repo_name", "clock_hour", "created_at", "push").unionByName(stars, allowMissingColumns=True)
+    # A push in the same second comes before the star.
+    in_hour = Window.partitionBy("repo_name", "clock_hour").orderBy("created_at", F.col("star").isNotNull())
+    own = both.withColumn("own", F.last("push", ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0))).where("star is not null")
+    hours = both.groupBy("repo_name", "clock_hour").agg(F.max("push").alias("latest"))
+    earlier = Window.partitionBy("repo_name").orderBy("clock_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select("repo_name", "clock_hour", F.last("latest", ignorenulls=True).over(earlier).alias("earlier"))
+    push = F.coalesce("own", "earlier")
+    return own.join(before, ["repo_name", "clock_hour"]).select(
+        F.col("star.id").alias("star_id"),
+        "repo_name",
+        "star.starred_by",
+        F.col("created_at").alias("starred_at"),
+        push["pushed_at"].alias("pushed_at"),
+        push["pushed_by"].alias("pushed_by"),
+        E.seconds_between(push["pushed_at"], F.col("created_at")).alias("seconds_since_push"),
+    )
+
+
 # Reference SQL (DuckDB).
 DAILY_TOP_REPOS_SQL = SILVER_CTE + """,
 c AS (SELECT date, repo_name, count(*) AS events, count_if(type = 'PushEvent') AS push_count FROM silver GROUP BY date, repo_name),
@@ -287,3 +324,12 @@ e AS (SELECT actor_login, type,
 SELECT prev_type AS from_type, type AS to_type, count(*) AS transitions, count(DISTINCT actor_login) AS actors
 FROM e WHERE pos > 1 GROUP BY 1, 2
 """
+
+LAST_PUSH_BEFORE_STAR_SQL = DEDUPED_CTE + """,
+pushes AS (SELECT repo_name, created_at AS pushed_at, min(actor_login) AS pushed_by FROM deduped
+           WHERE type = 'PushEvent' AND created_at IS NOT NULL GROUP BY ALL)
+SELECT s.id AS star_id, s.repo_name, s.actor_login AS starred_by, s.created_at AS starred_at, p.pushed_at, p.pushed_by,
+       CAST(epoch(s.created_at) - epoch(p.pushed_at) AS BIGINT) AS seconds_since_push
+FROM (SELECT * FROM deduped WHERE type = 'WatchEvent' AND created_at IS NOT NULL) s
+ASOF LEFT JOIN pushes p ON s.repo_name = p.repo_name AND s.created_at >= p.pushed_at
+"""

@@ -60,6 +60,7 @@ ORACLE_SQL = {
     "first_time_contributors": sequences.FIRST_TIME_CONTRIBUTORS_SQL,
     "actor_active_streaks": sequences.ACTOR_ACTIVE_STREAKS_SQL,
     "actor_sessions": sequences.ACTOR_SESSIONS_SQL,
+    "last_push_before_star": sequences.LAST_PUSH_BEFORE_STAR_SQL,
     "type_transitions": sequences.TYPE_TRANSITIONS_SQL,
     "top_contributors_humans": bots.TOP_CONTRIBUTORS_HUMANS_SQL,
     "bot_activity_share": bots.BOT_ACTIVITY_SHARE_SQL,

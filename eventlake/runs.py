@@ -388,6 +388,10 @@ def actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.actor_sessions(DL.dedupe_events(silver(spark, data_dir)))
 
 
+def last_push_before_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.last_push_before_star(DL.dedupe_events(silver(spark, data_dir)))
+
+
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.type_transitions(DL.dedupe_events(silver(spark, data_dir)))
 
