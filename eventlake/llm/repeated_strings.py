@@ -268,8 +268,10 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200, text: str = "text",
     Rows and other columns stay as they are, also null, empty and short texts
     and repeated rows; an empty table gives no rows.
     """
-    row, left = free_name(docs, "row"), free_name(docs, "left")
+    row, none = free_name(docs, "row"), free_name(docs, "none")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    found = drop_repeated_strings(rows, length, row, text, keep_first, characters=True).where("n_removed > 0")
-    changed = found.select(F.col("doc_id").alias(row), F.col("data").cast("string").alias(left))
-    return rows.join(changed, row, "left").withColumn(text, F.coalesce(left, text)).select(*docs.columns)
+    found = drop_repeated_strings(rows, length, row, text, keep_first, characters=True)
+    # The texts come back from there, so that the other columns join them without the old ones.
+    left = found.select(F.col("doc_id").alias(row), F.col("data").cast("string").alias(text))
+    others = rows.withColumn(none, F.col(text).isNull()).drop(text)
+    return others.join(left, row).withColumn(text, F.when(~F.col(none), F.col(text))).select(*docs.columns)
