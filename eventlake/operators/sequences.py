@@ -252,6 +252,38 @@ def last_push_before_star(events: DataFrame) -> DataFrame:
     )
 
 
+def _next_time(starts: DataFrame, at: str, times: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``starts`` with ``name``, the earliest ``created_at`` of ``times`` with the same keys from ``at`` on.
+
+    Looks within the clock hour of ``at`` first and else takes the first time
+    of the hours after, which come from one row an hour and key. Null if there
+    is none or ``at`` is null.
+    """
+    rows = starts.select(*keys, F.col(at).alias("_at"), F.struct(*starts.columns).alias("_start"))
+    both = rows.unionByName(times.select(*keys, F.col("created_at").alias("_at"), F.col("created_at").alias("_time")).distinct(), allowMissingColumns=True)
+    both = both.withColumn("_hour", E.hour_start(F.col("_at")))
+    # Backwards in time, and at the same time the start comes last.
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(F.desc("_at"), F.col("_start").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    own = both.withColumn("_own", F.min("_time").over(in_hour)).where("_start is not null")
+    after = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.where("_hour is not null").groupBy(*keys, "_hour").agg(F.min("_time").alias("_first"))
+    later = hours.select(*keys, "_hour", F.min("_first").over(after).alias("_later"))
+    return own.join(later, [*keys, "_hour"], "left").select("_start.*", F.coalesce("_own", "_later").alias(name))
+
+
+def contribution_paths(silver: DataFrame) -> DataFrame:
+    """How far each actor came from forking a repository over pushing work to proposing it back.
+
+    One row for each actor and forked repository: the first fork, the actor's
+    first push to any repository from then on, and the first pull request on
+    the forked repository from that push on; null for steps not reached.
+    """
+    timed = silver.where((F.col("actor_login") != "") & F.col("created_at").isNotNull())
+    forks = timed.where(F.col("type") == "ForkEvent").groupBy("actor_login", "repo_name").agg(F.min("created_at").alias("forked_at"))
+    pushed = _next_time(forks, "forked_at", timed.where(F.col("type") == "PushEvent"), ["actor_login"], "pushed_at")
+    return _next_time(pushed, "pushed_at", timed.where(F.col("type") == "PullRequestEvent"), ["actor_login", "repo_name"], "proposed_at")
+
+
 # Reference SQL (DuckDB).
 DAILY_TOP_REPOS_SQL = SILVER_CTE + """,
 c AS (SELECT date, repo_name, count(*) AS events, count_if(type = 'PushEvent') AS push_count FROM silver GROUP BY date, repo_name),
@@ -333,3 +365,13 @@ SELECT s.id AS star_id, s.repo_name, s.actor_login AS starred_by, s.created_at A
 FROM (SELECT * FROM deduped WHERE type = 'WatchEvent' AND created_at IS NOT NULL) s
 ASOF LEFT JOIN pushes p ON s.repo_name = p.repo_name AND s.created_at >= p.pushed_at
 """
+
+CONTRIBUTION_PATHS_SQL = SILVER_CTE + """,
+e AS (SELECT DISTINCT actor_login, repo_name, type, created_at FROM silver WHERE actor_login <> '' AND created_at IS NOT NULL),
+f AS (SELECT actor_login, repo_name, min(created_at) AS forked_at FROM e WHERE type = 'ForkEvent' GROUP BY ALL),
+p AS (SELECT f.actor_login, f.repo_name, forked_at, min(e.created_at) AS pushed_at
+      FROM f LEFT JOIN e ON e.actor_login = f.actor_login AND type = 'PushEvent' AND e.created_at >= forked_at GROUP BY ALL)
+SELECT p.actor_login, p.repo_name, forked_at, pushed_at, min(e.created_at) AS proposed_at
+FROM p LEFT JOIN e ON e.actor_login = p.actor_login AND e.repo_name = p.repo_name AND type = 'PullRequestEvent' AND e.created_at >= pushed_at
+GROUP BY ALL
+"""

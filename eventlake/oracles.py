@@ -4,8 +4,8 @@ Each statement runs on DuckDB over the input tables registered as views under
 their own names, and states what the Spark job of that name returns.
 """
 
-from eventlake.plans import jobs, upserts
-from eventlake.operators import activity, bots, bronze, cohorts, delivery, gold, operations, payloads, reports, sequences, silver
+from eventlake.plans import actor_ranges, jobs, upserts
+from eventlake.operators import activity, bots, bronze, cohorts, delivery, gold, operations, payloads, related, reports, sequences, silver
 
 ORACLE_SQL = {
     "bronze_events": bronze.BRONZE_EVENTS_SQL,
@@ -61,6 +61,9 @@ ORACLE_SQL = {
     "actor_active_streaks": sequences.ACTOR_ACTIVE_STREAKS_SQL,
     "actor_sessions": sequences.ACTOR_SESSIONS_SQL,
     "last_push_before_star": sequences.LAST_PUSH_BEFORE_STAR_SQL,
+    "contribution_paths": sequences.CONTRIBUTION_PATHS_SQL,
+    "repo_co_contributors_top": related.REPO_CO_CONTRIBUTORS_TOP_SQL,
+    "distinct_actors_any_range": actor_ranges.DISTINCT_ACTORS_ANY_RANGE_SQL,
     "type_transitions": sequences.TYPE_TRANSITIONS_SQL,
     "top_contributors_humans": bots.TOP_CONTRIBUTORS_HUMANS_SQL,
     "bot_activity_share": bots.BOT_ACTIVITY_SHARE_SQL,

@@ -24,10 +24,16 @@ BRONZE = "bronze"
 SILVER = "silver"
 QUARANTINE = "quarantine"
 GOLD = "gold"
+ACTOR_SUMMARIES = "actor_summaries"
 INGESTED = "ingested"
 OUTCOME_KEYS = ["outcome", *schemas.PARTITION_COLUMNS]
 
-LAYER_SCHEMAS = {BRONZE: schemas.BRONZE, SILVER: schemas.SILVER, QUARANTINE: schemas.QUARANTINE}
+LAYER_SCHEMAS = {
+    BRONZE: schemas.BRONZE,
+    SILVER: schemas.SILVER,
+    QUARANTINE: schemas.QUARANTINE,
+    ACTOR_SUMMARIES: schemas.ACTOR_SUMMARIES,
+}
 
 
 def layer_path(root: str, layer: str) -> str:

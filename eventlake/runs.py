@@ -17,6 +17,7 @@ from eventlake.operators import activity as AC
 from eventlake.operators import approx as AP
 from eventlake.operators import bots as BT
 from eventlake.operators import bronze as B
+from eventlake.operators import change_points as CP
 from eventlake.operators import cohorts as CO
 from eventlake.operators import delivery as DL
 from eventlake.operators import fields as FI
@@ -25,8 +26,10 @@ from eventlake.operators import learning as ML
 from eventlake.operators import operations as OP
 from eventlake.operators import gold as G
 from eventlake.operators import payloads as PL
+from eventlake.operators import related as RE
 from eventlake.operators import reports as R
 from eventlake.operators import sequences as SQ
+from eventlake.plans import actor_ranges as AR
 from eventlake.plans import jobs as J
 from eventlake.plans import layers as L
 from eventlake.plans import upserts as U
@@ -301,6 +304,10 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return AC.late_events(silver(spark, data_dir))
 
 
+def activity_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CP.activity_change_points(silver(spark, data_dir))
+
+
 def hourly_volume_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return AC.hourly_volume_zscores(silver(spark, data_dir))
 
@@ -392,6 +399,10 @@ def last_push_before_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.last_push_before_star(DL.dedupe_events(silver(spark, data_dir)))
 
 
+def contribution_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.contribution_paths(silver(spark, data_dir))
+
+
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.type_transitions(DL.dedupe_events(silver(spark, data_dir)))
 
@@ -459,6 +470,13 @@ def daily_repo_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.read_daily_repo_counts(spark, path)
 
 
+def distinct_actors_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every batch hour, then count the actors of the day and the week that end with each."""
+    root = S.new_workspace(spark, "actor-ranges")
+    AR.summarize_hours(silver(spark, data_dir), root)
+    return AR.distinct_actors(spark, root, AR.trailing_ranges(spark, root))
+
+
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every hour present, starting from stored layers of the hours the run log has as done."""
     root = S.new_workspace(spark, "backfill")
@@ -522,6 +540,14 @@ def repo_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.repo_pagerank(silver(spark, data_dir))
 
 
+def repo_co_contributors_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.repo_co_contributors_top(silver(spark, data_dir))
+
+
+def repo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.repo_recommendations(silver(spark, data_dir))
+
+
 # Learned views
 
 

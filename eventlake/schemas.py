@@ -57,6 +57,17 @@ BRONZE_COLUMNS = [f.name for f in BRONZE.fields]
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 PARTITION_COLUMNS = ["date", "hour"]
 
+# A batch hour's events and its actors' numbers, one bitmap for each bucket of numbers.
+ACTOR_SUMMARIES = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("actors", T.BinaryType()),
+    ]
+)
+
 TOP_REPOS = "repo_name string, total_events bigint, push_count bigint, star_count bigint, fork_count bigint, pr_count bigint, unique_contributors bigint"
 EVENT_DISTRIBUTION = "type string, event_category string, count bigint"
 HOURLY_ACTIVITY = "hour_of_day int, total_events bigint, push_count bigint, unique_actors bigint"
