@@ -16,7 +16,7 @@ WORDS = packing.default_tokenizer("word_bpe_49k.json")
 
 def test_token_ids_equal_the_tokenizer(spark, documents):
     texts = ["The cat's hat, THE CAT!", None, "", "  x y\x1cz ", "J̌A é É.", "<|endoftext|> a <|ENDOFTEXT|>b", "don't. ... 3.14, x9."]
-    texts += ["word " * 3000, "q" * 20000]
+    texts += ["word " * 3000, "q" * 20000, "größe ciónos élève, æsir ŉa ıı ºª ƻ ﬁn ça it's ÉTÉ straße. ſs " + " ".join(f"x{chr(c)}y" for c in range(0xA0, 0x300))]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "odd row"), (0, texts[0])]
     docs = documents(rows).withColumn("length", F.lit("x")).withColumn("piece", F.lit(None).cast("int"))
     got = packing.token_pieces(docs, WORDS, capacity=1000, keep_ids=True).orderBy("doc_id", "piece").collect()
