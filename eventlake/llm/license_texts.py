@@ -24,7 +24,7 @@ _BSD = (
     " with the distribution."
 )
 
-NOTICES = {
+_TEXTS = {
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -49,11 +49,7 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met: Redistributions of source code must retain the above copyright notice, this list"
-        " of conditions and the following disclaimer.",
-    ],
+    "BSD-2-Clause": [_BSD],
     "BSD-3-Clause": [
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
         " products derived from this software without specific prior written permission.",
@@ -78,3 +74,38 @@ NOTICES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+
+# What the licences are called where software names them.
+TITLES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GNU General Public License v2", "GNU GPL version 2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3", "GNU GPL version 3", "GPLv3"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+}
+
+# The first lines of whole licences.
+HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+
+def _named(name: str) -> list[str]:
+    """The short ways to name a licence: its SPDX line, its heading, and under or of the title."""
+    titled = [f"{word} the {title}" for title in TITLES.get(name, []) for word in ("under", "terms of")]
+    return [f"SPDX-License-Identifier: {name}", *titled, *([HEADINGS[name]] if name in HEADINGS else [])]
+
+
+NOTICES = {name: [*texts, *_named(name)] for name, texts in _TEXTS.items()}

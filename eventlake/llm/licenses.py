@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from eventlake.llm.license_texts import NOTICES, TELLING
 from eventlake.llm.tables import annotate
 
 Pair = tuple[int, int]
+DIGITS = frozenset(b"0123456789")
 
 
 def _increasing(pairs: list[Pair]) -> list[Pair]:
@@ -65,6 +67,7 @@ class Scanner:
     def __init__(self, notices: Mapping[str, Sequence[str]], min_coverage: float):
         self.templates = [(name, words_of(text.encode())) for name, texts in notices.items() for text in texts]
         self.vocabulary = {w for _, words in self.templates for w in words}
+        self.telling = TELLING | {w for w in self.vocabulary if not DIGITS.isdisjoint(w)}
         self.min_coverage = min_coverage
 
     def matches(self, data: bytes) -> list[dict]:
@@ -74,23 +77,29 @@ class Scanner:
         found = []
         for name, template in self.templates:
             distinct = set(template)
-            telling = {n for n, w in enumerate(template) if w in TELLING or w.isdigit()}
+            telling = {n for n, w in enumerate(template) if w in self.telling}
             if len(distinct & present) < self.min_coverage * len(distinct) or any(template[n] not in present for n in telling):
                 continue
             counts = Counter(w for w in words if w in distinct)
             # A notice has all but a few of its words, so it has one of the rarest ones that could not all be missing.
             missing = int((1 - self.min_coverage) * len(template)) + 1
-            signs = set(sorted(distinct, key=lambda w: (counts[w], w))[:missing])
+            signs = sorted(distinct, key=lambda w: (counts[w], w))[:missing]
+            places = {w: [k for k, t in enumerate(template) if t == w] for w in signs}
             reach, done = len(template) + missing, -1
             for at, word in enumerate(words):
-                if word not in signs or at < done:
+                if word not in places or at < done:
                     continue
-                start = max(0, at - reach)
-                pairs = align(words[start : at + reach], template)
-                if len(pairs) >= self.min_coverage * len(template) and telling <= {k for _, k in pairs}:
-                    first, done = start + pairs[0][0], start + pairs[-1][0] + 1
-                    if done - first <= reach and TELLING.intersection(words[first:done]) <= distinct:
-                        found.append((len(pairs), name, len(pairs) / len(template), first, done))
+                # The notice would start at at - k, or a few words around it if it has more or fewer words.
+                for k, room in product(places[word], (0, missing)):
+                    start = max(0, at - k - room)
+                    pairs = align(words[start : max(0, at - k + len(template) + room)], template)
+                    if len(pairs) < self.min_coverage * len(template) or not telling <= {t for _, t in pairs}:
+                        continue
+                    first, end = start + pairs[0][0], start + pairs[-1][0] + 1
+                    if end - first <= reach and TELLING.intersection(words[first:end]) <= distinct:
+                        found.append((len(pairs), name, len(pairs) / len(template), first, end))
+                        done = end
+                        break
         out: list[dict] = []
         for _, name, coverage, first, end in sorted(found, key=lambda x: (-x[0], -x[2], x[1:])):
             if all(end <= m["start"] or first >= m["end"] for m in out):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from eventlake.llm.licenses import align, scan_licenses
+from random import Random
+
+from eventlake.llm.contamination import words_of
+from eventlake.llm.licenses import Scanner, align, scan_licenses
 from eventlake.llm.license_texts import NOTICES
 
 
@@ -31,3 +34,42 @@ def test_relatives_are_told_apart(spark, documents):
     cases |= {text: name for name, texts in NOTICES.items() for text in texts}
     found = {r.text: [m.license for m in r.licenses] for r in scan_licenses(documents(list(enumerate(cases)))).collect()}
     assert found == {text: [name] if name else [] for text, name in cases.items()}
+
+
+def test_short_names_and_whole_licences():
+    bsd = NOTICES["BSD-2-Clause"][0]
+    cases = {
+        "This project is licensed under the MIT License": "MIT",
+        "Licensed under the MIT license": "MIT",
+        "distributed under the terms of the MIT license.": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/": "Apache-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "LGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "GPL-3.0",
+        "available under the GPLv2": "GPL-2.0",
+        bsd: "BSD-2-Clause",
+        bsd[: bsd.index(" Redistributions in binary")]: None,
+        "SPDX-License-Identifier: Apache-3.0": None,
+        "er kam mit dem Zug under the license": None,
+    }
+    scanner = Scanner(NOTICES, 0.85)
+    assert {text: [m["license"] for m in scanner.matches(text.encode())] for text in cases} == {t: [n] if n else [] for t, n in cases.items()}
+
+
+def test_no_notice_is_missed():
+    """Aligning every template at every word finds nothing that the scanner doesn't."""
+    random, scanner = Random(2), Scanner(NOTICES, 0.85)
+    short = [text for texts in NOTICES.values() for text in texts if len(text) < 120]
+    for _ in range(60):
+        words = [w for _ in range(3) for w in [*random.choices(["the", "license", "under", "x"], k=4), *random.choice(short).split()]]
+        for _ in range(2):
+            words[random.randrange(len(words))] = random.choice(["mit", "2", "lesser", "y"])
+        data = " ".join(words).encode()
+        plain, found = words_of(data), scanner.matches(data)
+        taken = {n for m in found for n in range(m["start"], m["end"])}
+        for _, template in scanner.templates:
+            if len(template) <= 6:  # these must align whole
+                for at in range(len(plain) - len(template) + 1):
+                    assert plain[at : at + len(template)] != template or taken.intersection(range(at, at + len(template)))
