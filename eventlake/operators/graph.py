@@ -5,7 +5,7 @@ without the ``[bot]`` suffix) and a repository the actor has events on.
 Both jobs iterate joins of the edge list with a per-node table and never
 expand an actor's repositories into repository pairs, so an actor active on
 many repositories costs one edge per repository. Each iteration's node table
-is checkpointed to the shared checkpoint folder, which cuts the lineage and
+is written to the shared checkpoint folder, which cuts the lineage and
 lets a lost executor recompute from the last iteration only.
 """
 
@@ -18,6 +18,8 @@ from eventlake.functions import events as E
 from eventlake.operators.components import connected_components
 from eventlake.session import stored
 
+LIST_LENGTH = 1000  # neighbours of a node in one list, about
+
 
 def human_edges(silver: DataFrame) -> DataFrame:
     """Distinct (actor_login, repo_name) pairs of human contributors."""
@@ -45,39 +47,44 @@ def repo_connected_components(silver: DataFrame) -> DataFrame:
     return placed.join(sizes, "part").select("repo_name", "component", "component_size")
 
 
+def _sent_lists(edges: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """``sender, degree, receivers``: each sender's receivers, in several lists if there are many."""
+    degree = edges.groupBy(sender).agg(F.count(F.lit(1)).alias("degree"))
+    part = F.pmod(F.xxhash64(receiver), F.ceil(F.col("degree") / LIST_LENGTH))
+    lists = edges.join(degree, sender).groupBy(F.col(sender).alias("sender"), "degree", part.alias("part"))
+    return stored(lists.agg(F.collect_list(receiver).alias("receivers")).drop("part"), "neighbours")
+
+
 def repo_pagerank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of repository nodes on the undirected actor-repository graph.
 
     Uniform teleport over all nodes; every node has an edge, so no rank leaks.
-    Iterates until the total absolute change of all scores is below
-    ``tolerance``; each round shrinks it by the factor ``damping``.
+    Repositories are ranked from the actors and then actors from the
+    repositories, in turn, until the ranks that follow from the others differ
+    from the present ones by less than ``tolerance`` in total.
+
+    A side moves beyond the ranks that follow, by the factors of the cyclic
+    Chebyshev iteration. At a damping of 0.85 a round so shrinks the change to
+    a third, where plain rounds leave 85 % of it, and the fixed point is the same.
     """
     repos, edges = _numbered(silver)
-    arcs = edges.select(F.col("actor").alias("src"), F.col("repo").alias("dst"))
-    arcs = arcs.unionByName(edges.select(F.col("repo").alias("src"), F.col("actor").alias("dst")))
-    degree = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    arcs = arcs.join(degree, "src").checkpoint()
-    n = degree.count()
+    sides = {"repo": _sent_lists(edges, "actor", "repo"), "actor": _sent_lists(edges, "repo", "actor")}
+    ranks = {side: edges.select(F.col(side).alias("node")).distinct() for side in sides}
+    n = sum(nodes.count() for nodes in ranks.values())
     if n == 0:
         return silver.sparkSession.createDataFrame([], "repo_name string, score double")
-    base = (1.0 - damping) / n
-    ranks = degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint()
-    delta = tolerance
+    ranks = {side: stored(nodes.withColumn("score", F.lit(1.0 / n)), "ranks") for side, nodes in ranks.items()}
+    factor, step, delta = 1.0, 0, tolerance
     while delta >= tolerance:
-        contrib = (
-            arcs.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") / F.col("deg")).alias("incoming"))
-        )
-        new = (
-            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("score"),
-                F.col("score").alias("previous"),
-            )
-            .checkpoint()
-        )
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
-        ranks = new.select("node", "score")
-    return repos.join(ranks.withColumnRenamed("node", "repo"), "repo").select("repo_name", "score")
+        delta = 0.0
+        for side, other in (("repo", "actor"), ("actor", "repo")):
+            senders = ranks[other].select(F.col("node").alias("sender"), "score").hint("shuffle_hash")
+            sent = sides[side].join(senders, "sender").select(F.explode("receivers").alias("node"), (F.col("score") / F.col("degree")).alias("share"))
+            follows = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("incoming")
+            received = sent.groupBy("node").agg(F.sum("share").alias("incoming")).select("node", follows.alias("follows"))
+            moved = received.join(ranks[side].hint("shuffle_hash"), "node").withColumn("change", F.col("follows") - F.col("score"))
+            ranks[side] = stored(moved.select("node", (F.col("score") + F.lit(factor) * F.col("change")).alias("score"), F.abs("change").alias("change")), "ranks")
+            delta += ranks[side].agg(F.sum("change")).first()[0]
+            step += 1
+            factor = 1.0 / (1.0 - damping**2 * factor / (2.0 if step == 1 else 4.0))
+    return repos.join(ranks["repo"].withColumnRenamed("node", "repo"), "repo").select("repo_name", "score")

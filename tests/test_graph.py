@@ -73,3 +73,13 @@ def test_pagerank_matches_power_iteration(spark):
     for (kind, name), i in idx.items():
         if kind == "r":
             assert abs(got[name] - pr[i]) < 1e-8
+
+
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    # Made-up activity: a chain of repositories, in which plain rounds shrink the change by 0.85 only.
+    rows = [(f"u{i}", f"a/{i + j}") for i in range(40) for j in (0, 1)]
+    written = []
+    monkeypatch.setattr(GR, "stored", lambda df, name, keep=GR.stored: written.append(name) or keep(df, name))
+    scores = GR.repo_pagerank(spark.createDataFrame(rows, "actor_login string, repo_name string"))
+    assert 2 < written.count("ranks") <= 2 + 2 * 22
+    assert scores.count() == 41
