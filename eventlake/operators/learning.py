@@ -84,9 +84,10 @@ def bot_classifier(silver: DataFrame, labels: DataFrame, threshold: float = 0.5)
     """
     feats = stored(actor_features(silver), "actor-features")
     lab = labels.groupBy("login").agg(F.max("is_bot").alias("is_bot"), F.min("actor_id").alias("actor_id"))
-    labelled = feats.join(lab.withColumnRenamed("login", "actor_login"), "actor_login").withColumn(
-        "label", F.col("is_bot").cast("double")
-    )
+    # Stored once: training goes over these few rows many times, and would else
+    # join, and collect one side of the join in the driver, every time.
+    known = feats.join(lab.withColumnRenamed("login", "actor_login").hint("shuffle_hash"), "actor_login")
+    labelled = stored(known.withColumn("label", F.col("is_bot").cast("double")), "labelled-actors")
     train = labelled.where(~_holdout(F.col("actor_id")))
     test = labelled.where(_holdout(F.col("actor_id")))
     pipeline = Pipeline(
