@@ -55,3 +55,11 @@ def test_forecast_of_a_steady_history_repeats_it(spark):
     rows = [("code", f"{h:%Y-%m-%d}", h.hour) for h in hours for _ in range(2)]
     silver = spark.createDataFrame(rows, "event_category string, date string, hour int")
     assert [round(r[2], 6) for r in ML.hourly_volume_forecast(spark, silver, horizon=30).collect()] == [2.0] * 30
+
+
+def test_labelled_actors_are_joined_once(spark, capsys):
+    folder = sample_dir("sf0.001")
+    scores, metrics = ML.bot_classifier(runs.silver(spark, folder), runs.actor_labels(spark, folder))
+    metrics.explain()
+    scores.explain()
+    assert "Join" not in capsys.readouterr().out
