@@ -1,46 +1,112 @@
 """Related repositories by shared contributors, and recommendations built on them.
 
 Counting the contributors that two repositories share is a product of the
-sparse contributor-repository matrix with itself. It is computed in blocks: a
-contributor's repositories are dealt into lists of bounded length, and every
-two lists of a contributor meet in a row of their own. A contributor active on
-very many repositories is so spread over many tasks, and each task adds up the
-pairs it makes before they are exchanged.
+sparse contributor-repository matrix with itself. It is computed in cells: the
+repositories are cut into blocks by number, and every two blocks meet in a task
+of their own, which holds the activity on these two alone. Pairs of
+repositories so never leave their task, but for the best ones of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.graph import human_edges
+from eventlake.operators.numbering import numbered
 from eventlake.operators.silver import SILVER_CTE
 from eventlake.session import stored
 
-BLOCK = 128  # repositories of a contributor in one list, about
-
-
-def shared_counts(edges: DataFrame, block: int = BLOCK) -> DataFrame:
+BLOCK = 1 << 16  # repositories in one block, at most
+LEAST_SLICES = 32  # blocks that few repositories are cut into on one side, to keep a cluster busy
+MET_AT_ONCE = 1 << 22  # meetings of two repositories at a contributor that are counted together
+
+
+def _met(a_actor: np.ndarray, a_repo: np.ndarray, b_actor: np.ndarray, b_repo: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``a, b, shared`` of the pairs of two blocks, each ``a`` whole in one of the results."""
+    order = np.argsort(b_actor, kind="stable")
+    b_actor, (names, places) = b_actor[order], np.unique(b_repo[order], return_inverse=True)
+    order = np.argsort(a_repo, kind="stable")
+    a_actor, a_repo = a_actor[order], a_repo[order]
+    first = np.searchsorted(b_actor, a_actor)
+    sizes = np.searchsorted(b_actor, a_actor, "right") - first
+    starts = np.flatnonzero(np.r_[True, a_repo[1:] != a_repo[:-1]])
+    ends = np.r_[starts[1:], len(a_repo)]
+    total = np.r_[0, np.cumsum(sizes)]
+    row = 0
+    while row < len(starts):
+        after = max(row + 1, int(np.searchsorted(total[ends], total[starts[row]] + MET_AT_ONCE, "right")))
+        edges = slice(starts[row], ends[after - 1])
+        n = sizes[edges]
+        number = np.int32 if max((after - row) * len(names), n.sum(), len(places)) < 2**31 else np.int64
+        at = np.repeat((first[edges] - (total[edges] - total[edges.start])).astype(number), n) + np.arange(n.sum(), dtype=number)
+        rows = np.repeat(np.arange(after - row) * len(names), ends[row:after] - starts[row:after])
+        pairs, shared = np.unique(np.repeat(rows.astype(number), n) + places[at].astype(number), return_counts=True)
+        a, b = a_repo[starts[row + pairs // len(names)]], names[pairs % len(names)]
+        yield a[a != b], b[a != b], shared[a != b]
+        row = after
+
+
+def _best(a: np.ndarray, b: np.ndarray, shared: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` pairs of each ``a`` are that share most, equal ones by ``b``; pairs come in order of ``a, b``."""
+    heads = np.flatnonzero(np.r_[True, a[1:] != a[:-1]]) if len(a) else np.zeros(0, int)
+    lengths = np.diff(np.r_[heads, len(a)])
+    # Most pairs share one actor; of these only the first k of each a can be among the best.
+    single = np.r_[0, np.cumsum(shared == 1)]
+    near = np.flatnonzero((shared > 1) | (single[:-1] - np.repeat(single[heads], lengths) < k))
+    group = np.repeat(np.arange(len(heads)), lengths)[near]
+    most = shared.max(initial=0) + 1
+    order = np.argsort(group * most + (most - 1 - shared[near]), kind="stable")
+    return near[order[np.arange(len(near)) - np.searchsorted(group, group) < k]]
+
+
+def shared_counts(edges: DataFrame, block: int = BLOCK, k: int | None = None) -> DataFrame:
     """``a, b, shared``: how many actors each two linked repositories share, for ``a < b``.
 
-    ``edges`` has one row for each ``actor`` and ``repo``, both numbers.
+    ``edges`` has one row for each ``actor`` and ``repo``, both numbers; the
+    repositories' should be dense. With ``k``, pairs stand both ways, and of
+    those of an ``a`` with one block only the ``k`` that share most, equal ones
+    by ``b``: the best ``k`` of all are among them.
     """
-    lists = edges.groupBy("actor").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("lists"))
-    dealt = edges.join(lists, "actor").withColumn("list", F.pmod(F.xxhash64("repo"), F.col("lists")).cast("int"))
-    blocks = dealt.groupBy("actor", "lists", "list").agg(F.collect_list("repo").alias("repos"))
-    # Each list goes to those from its own number on, so that two lists meet once.
-    sent = blocks.select("actor", F.col("repos").alias("others"), F.col("list").alias("sender"), F.explode(F.sequence("list", F.col("lists") - 1)).alias("list"))
-    met = blocks.join(sent, ["actor", "list"]).select("repos", "others", (F.col("sender") == F.col("list")).alias("same"))
-    pairs = met.select("others", "same", F.explode("repos").alias("x")).select("x", "same", F.explode("others").alias("y"))
-    once = pairs.where((F.col("x") < F.col("y")) | (~F.col("same") & (F.col("x") > F.col("y"))))
-    return once.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    low, high = edges.agg(F.min("repo"), F.max("repo")).first()
+    if low is None:
+        return edges.select(F.col("repo").alias("a"), F.col("repo").alias("b"), F.lit(0).cast("long").alias("shared"))
+    width = min(block, (high - low) // LEAST_SLICES + 1)
+
+    def count(cell: pa.Table) -> pa.Table:
+        first, actor, repo = (cell[c].to_numpy() for c in ("first", "actor", "repo"))
+        found = [[np.zeros(0, np.int64)] * 3]
+        if first.any() and not first.all():
+            for a, b, shared in _met(actor[first], repo[first], actor[~first], repo[~first]):
+                keep = np.flatnonzero(a < b) if k is None else _best(a, b, shared, k)
+                found.append([a[keep], b[keep], shared[keep]])
+        return pa.table([np.concatenate(c).astype(np.int64) for c in zip(*found)], names=["a", "b", "shared"])
 
+    def block_of(size: int):
+        return F.floor((F.col("repo") - low) / size).cast("int")
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(
-        F.explode(F.array(F.struct(F.col("a").alias("repo"), F.col("b").alias("related")), F.struct(F.col("b").alias("repo"), F.col("a").alias("related")))).alias("p"),
-        "shared",
-    ).select("p.*", "shared")
+    def blocks(size: int):
+        return F.explode(F.sequence(F.lit(0), F.lit((high - low) // size)))
+
+    sent = edges.select("actor", "repo", F.lit(True).alias("first"), block_of(width).alias("i"), blocks(block).alias("j"))
+    others = edges.select("actor", "repo", F.lit(False).alias("first"), blocks(width).alias("i"), block_of(block).alias("j"))
+    return sent.unionByName(others).groupBy("i", "j").applyInArrow(count, "a long, b long, shared long")
+
+
+def _related(silver: DataFrame, k: int, block: int = BLOCK) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Numbered repositories, in the order of their names, numbered actors, who works on what, and ``repo, rank, related, shared``."""
+    edges = human_edges(silver)
+    repos = stored(numbered(edges.select("repo_name").distinct().orderBy("repo_name"), "repo"), "repositories")
+    links = stored(edges.join(repos, "repo_name").select("actor_login", "repo"), "contributions")
+    actors = stored(links.select("actor_login").distinct().withColumn("actor", F.monotonically_increasing_id()), "contributors")
+    links = stored(links.join(actors, "actor_login").select("actor", "repo"), "links")
+    best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    top = shared_counts(links, block, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return repos, actors, links, top.select(F.col("a").alias("repo"), "rank", F.col("b").alias("related"), "shared")
 
 
 def repo_co_contributors_top(silver: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
@@ -50,14 +116,7 @@ def repo_co_contributors_top(silver: DataFrame, k: int = 10, block: int = BLOCK)
     names, so that pairs are counted and ranked as numbers; names return for
     the ranked rows alone.
     """
-    edges = human_edges(silver)
-    in_order = edges.select("repo_name").distinct().orderBy("repo_name")
-    repos = stored(in_order.withColumn("repo", F.monotonically_increasing_id()), "repositories")
-    links = stored(edges.join(repos, "repo_name").select("actor_login", "repo"), "contributions")
-    actors = stored(links.select("actor_login").distinct().withColumn("actor", F.monotonically_increasing_id()), "contributors")
-    pairs = shared_counts(links.join(actors, "actor_login").select("actor", "repo"), block)
-    best = Window.partitionBy("repo").orderBy(F.desc("shared"), "related")
-    top = _both_ways(pairs).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    repos, _, _, top = _related(silver, k, block)
     related = repos.select(F.col("repo").alias("related"), F.col("repo_name").alias("related_repo"))
     return top.join(repos, "repo").join(related, "related").select("repo_name", "rank", "related_repo", "shared")
 

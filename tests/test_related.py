@@ -49,3 +49,11 @@ def test_numbers_are_dense(spark):
     found = numbered(rows, start=5).collect()
     assert sorted(r.number for r in found) == list(range(5, 5 + 334)) and len({r.id for r in found}) == 334
     assert numbered(rows.where(F.lit(False))).collect() == []
+
+
+def test_only_the_best_pairs_leave_a_block(spark):
+    # Made-up activity: three actors on all of 300 repositories, who make 89,700 pairs.
+    edges = spark.createDataFrame([(a, r) for a in range(3) for r in range(300)], "actor long, repo long")
+    found = shared_counts(edges, block=100, k=2).collect()
+    assert len(found) == 300 * 3 * 2 and {r.shared for r in found} == {3}
+    assert sorted(r.b for r in found if r.a == 0) == [1, 2, 100, 101, 200, 201]
