@@ -129,17 +129,21 @@ def repo_recommendations(silver: DataFrame, k: int = 10, neighbours: int = 50) -
     Where these don't fill the list, the repositories with the most
     contributors follow, with a score of 0. Returns ``actor_login, rank,
     repo_name, score``.
+
+    Everything known of an actor meets once, as numbers: the related
+    repositories, the busiest ones, and its own, which drop out.
     """
-    edges = stored(human_edges(silver), "contributions")
-    related = repo_co_contributors_top(silver, neighbours)
-    near = edges.join(related, "repo_name").groupBy("actor_login", F.col("related_repo").alias("repo_name")).agg(F.sum("shared").alias("score"))
-    busiest = edges.groupBy("repo_name").count().orderBy(F.desc("count"), "repo_name").limit(2 * k).collect()
-    names = F.array(*[F.lit(r["repo_name"]) for r in busiest]).cast("array<string>")
-    popular = edges.select("actor_login").distinct().select("actor_login", F.posexplode(names).alias("place", "repo_name"))
-    found = near.unionByName(popular, allowMissingColumns=True).groupBy("actor_login", "repo_name")
-    fresh = found.agg(F.coalesce(F.max("score"), F.lit(0)).alias("score"), F.min("place").alias("place")).join(edges, ["actor_login", "repo_name"], "left_anti")
-    best = Window.partitionBy("actor_login").orderBy(F.desc("score"), F.asc_nulls_last("place"), "repo_name")
-    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("actor_login", "rank", "repo_name", "score")
+    repos, actors, links, top = _related(silver, neighbours)
+    near = links.join(top, "repo").select("actor", F.col("related").alias("repo"), "shared")
+    busiest = links.groupBy("repo").count().orderBy(F.desc("count"), "repo").limit(2 * k).collect()
+    numbers = F.array(*[F.lit(r["repo"]) for r in busiest]).cast("array<long>")
+    popular = actors.select("actor", F.posexplode(numbers).alias("place", "repo"))
+    own = links.withColumn("own", F.lit(True))
+    found = near.unionByName(popular, allowMissingColumns=True).unionByName(own, allowMissingColumns=True).repartition("actor")
+    fresh = found.groupBy("actor", "repo").agg(F.coalesce(F.sum("shared"), F.lit(0)).alias("score"), F.min("place").alias("place"), F.max("own").alias("own"))
+    best = Window.partitionBy("actor").orderBy(F.desc("score"), F.asc_nulls_last("place"), "repo")
+    ranked = fresh.where("own IS NULL").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.join(actors, "actor").join(repos, "repo").select("actor_login", "rank", "repo_name", "score")
 
 
 # Reference SQL (DuckDB).
