@@ -47,6 +47,33 @@ def _described(field: Column) -> Column:
     return F.struct(field["path"].alias("path"), kind.alias("kind"))
 
 
+def _shape(line: Column) -> Column:
+    """A line of JSON with the same fields and kinds, but with empty strings and zeros for values.
+
+    Escapes are masked first, so that a quote always starts or ends a string;
+    then marks stand for quotes, which tell keys from values. A line with
+    escapes in its keys, or with characters used as marks, is its own shape.
+    """
+    masked = F.regexp_replace(line, r"\\(?s:.)", "\x01")
+    marked = F.regexp_replace(masked, r'"([^"]*+)"', "\x02$1\x03")
+    no_strings = F.regexp_replace(marked, r"\x02[^\x03]*+\x03(?!\s*+:)", '""')
+    # Keys are matched too, and kept, so that digits in them are no numbers.
+    no_values = F.regexp_replace(no_strings, r"(\x02[^\x03]*+\x03)|-?[0-9][0-9.eE+-]*+", "$1\x04")
+    shape = no_values
+    for mark, text in (("\x03\x04", '"'), ("\x02", '"'), ("\x04", "0")):
+        shape = F.replace(shape, F.lit(mark), F.lit(text))
+    own = line.rlike(r"[\x01-\x04]")
+    # Through an array, so that the shape is made once.
+    return F.get(F.transform(F.array(shape), lambda made: F.when(own | made.contains("\x01"), line).otherwise(made)), 0)
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is one JSON value, with it as ``event``."""
+    parsed = rows.select("*", F.inline(F.array(F.struct(E.parse_record(F.col("line"), "array<variant>").alias("record")))))
+    ended = F.coalesce(F.try_variant_get(F.get("record", 1), '$["end of line"]', "boolean"), F.lit(False))
+    return parsed.where((F.size("record") == 2) & ended).select(*rows.columns, F.get("record", 0).alias("event"))
+
+
 def raw_field_profile(lines: DataFrame, start=None, end=None) -> DataFrame:
     """One row per event type, field path and kind of value in the lines of [start, end] (default all).
 
@@ -55,25 +82,19 @@ def raw_field_profile(lines: DataFrame, start=None, end=None) -> DataFrame:
     one; ``first_batch`` and ``last_batch`` are batch hours. Lines that are no
     JSON object are left out.
 
-    Every line is walked on its own, level by level, so only its distinct
-    fields are exchanged. A line has no more levels than opening brackets.
+    Lines that differ in their values alone have the same fields, so lines are
+    counted by shape, and each shape is walked once, level by level. It has no
+    more levels than opening brackets.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = select_hours(lines, start, end).select(
-        E.batch_hour(F.col("date"), F.col("hour")).alias("batch"),
-        F.regexp_count("line", F.lit(r"[\[{]")).alias("levels"),
-        F.inline(F.array(F.struct(E.parse_record(F.col("line"), "array<variant>").alias("record")))),
-    )
-    event = F.get("record", 0)
-    members = F.try_variant_get(event, "$", "map<string, variant>")
-    ended = F.coalesce(F.try_variant_get(F.get("record", 1), '$["end of line"]', "boolean"), F.lit(False))
-    own_type = F.try_variant_get(event, "$.type", "variant")
-    events = parsed.where((F.size("record") == 2) & ended & members.isNotNull()).select(
+    read = select_hours(lines, start, end).select(E.batch_hour(F.col("date"), F.col("hour")).alias("batch"), "line")
+    own_type = F.try_variant_get("event", "$.type", "variant")
+    events = _parsed(read).select(
         "batch",
-        "levels",
         F.when(F.schema_of_variant(own_type) == "STRING", F.variant_get(own_type, "$", "string")).alias("type"),
-        event.alias("event"),
+        _shape(F.col("line")).alias("line"),
     )
+    shapes = events.groupBy("type", "line").agg(F.count(F.lit(1)).alias("lines"), F.min("batch").alias("first"), F.max("batch").alias("last"))
     top = F.array(F.struct(F.lit("").alias("path"), F.col("event").alias("value"))).cast(OPEN)
     start_state = F.struct(F.array().cast(FOUND).alias("found"), _inside(F.get(top, 0)).alias("open"))
 
@@ -81,8 +102,10 @@ def raw_field_profile(lines: DataFrame, start=None, end=None) -> DataFrame:
         found = F.array_union(state["found"], F.transform(state["open"], _described).cast(FOUND))
         return F.struct(found.alias("found"), F.flatten(F.transform(state["open"], _inside)).cast(OPEN).alias("open"))
 
-    walked = F.reduce(F.sequence(F.lit(1), F.col("levels")), start_state, go_deeper, lambda state: state["found"])
-    fields = events.select("type", "batch", F.inline(walked))
+    levels = F.regexp_count("line", F.lit(r"[\[{]"))
+    walked = F.reduce(F.sequence(F.lit(1), levels), start_state, go_deeper, lambda state: state["found"])
+    objects = _parsed(shapes).where(F.try_variant_get("event", "$", "map<string, variant>").isNotNull())
+    fields = objects.select("type", "lines", "first", "last", F.inline(walked))
     return fields.groupBy("type", "path", "kind").agg(
-        F.count(F.lit(1)).alias("line_count"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
+        F.sum("lines").alias("line_count"), F.min("first").alias("first_batch"), F.max("last").alias("last_batch")
     )

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 from eventlake import runs, schemas
-from eventlake.operators.fields import raw_field_profile
+from eventlake.operators.fields import _shape, raw_field_profile
 from eventlake.sources.archive import select_hours
 
 from tests.conftest import sample_dir
@@ -60,3 +60,14 @@ def test_sample_archive(spark):
     lines = runs.archive_lines(spark, sample_dir("sf0.001"))
     rows = [(datetime.fromisoformat(r.date) + timedelta(hours=r.hour), r.line) for r in select_hours(lines).collect()]
     assert found(lines) == profile(rows)
+
+
+def test_lines_that_differ_in_values_share_a_shape(spark):
+    # Made-up lines: quotes, colons, commas, brackets and digits inside of values and keys.
+    same = ['{"k1, ":[ "a\\"b:" , -1.5e+3,{"x 2":":c,"}],"n":null}', '{"k1, ":[ "" , 7,{"x 2":"[1,{\\\\"}],"n":null}']
+    others = ['{"k\\"1":"a"}', '{"k\\"2":"a"}', '{"k1":1}', '{"k2":1}', '{"k1":"1"}', '{"":{"":-0}}', '{"a":NaN,"b" : "x"}']
+    table = spark.createDataFrame([(line,) for line in same + others], "line string")
+    assert table.select(_shape(table["line"])).distinct().count() == 1 + len(others)
+    batch = datetime(2024, 1, 1)
+    lines = spark.createDataFrame([("2024-01-01-0.json.gz", line) for line in same + others], schemas.ARCHIVE_LINES)
+    assert found(lines) == profile([(batch, line) for line in same + others])
